@@ -50,9 +50,18 @@ DEFAULT_LAYOUT = SeriesLayout()
 
 
 def _chunk_expr(order_col: str, layout: SeriesLayout) -> Column:
+    # Never null: a nullable join key would make the optimizer add a null filter to one
+    # side only, and the two uses of the numbered rows would no longer share one shuffle.
     if layout.chunk is None:
-        return F.floor(F.col(order_col) / F.lit(layout.chunk_width))
-    return F.date_trunc(layout.chunk, F.col(order_col))
+        return F.coalesce(F.floor(F.col(order_col) / F.lit(layout.chunk_width)), F.lit(0).cast("long"))
+    return F.coalesce(F.date_trunc(layout.chunk, F.col(order_col)), F.lit(0).cast("timestamp"))
+
+
+def _join_on_key(left: DataFrame, right: DataFrame, key: str, other: str, how: str = "inner") -> DataFrame:
+    """Join on (key, other) with a null-safe key, keeping the left's columns plus the right's new ones."""
+    r = right.withColumnRenamed(key, "_rkey").withColumnRenamed(other, "_rother")
+    cond = left[key].eqNullSafe(r["_rkey"]) & (left[other] == r["_rother"])
+    return left.join(r, cond, how).drop("_rkey", "_rother")
 
 
 def number_series(df: DataFrame, key: str, order: list[str], layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -77,7 +86,7 @@ def number_series(df: DataFrame, key: str, order: list[str], layout: SeriesLayou
         F.sum("_cnt").over(Window.partitionBy(key)).alias(N),
     )
     return (
-        local.join(offsets, [key, chunk], "inner")
+        _join_on_key(local, offsets, key, chunk)
         .withColumn(RN, (F.col("_before") + F.col("_local_rn")).cast("long"))
         .withColumn(N, F.col(N).cast("long"))
         .drop(chunk, "_local_rn", "_before")
@@ -145,7 +154,7 @@ def running_sum(framed: DataFrame, key: str, value: Column, name: str) -> DataFr
         ).alias("_prior"),
     )
     return (
-        inner.join(prefix, [key, BUCKET], "left")
+        _join_on_key(inner, prefix, key, BUCKET, "left")
         .withColumn(name, F.when(~F.col(HALO), F.coalesce(F.col("_prior"), F.lit(0.0)) + F.coalesce(F.col("_cum"), F.lit(0.0))))
         .drop("_v", "_cum", "_prior")
     )
