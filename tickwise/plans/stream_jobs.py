@@ -24,6 +24,11 @@ from tickwise.streaming import scoring as SC
 PREDICTION_COLUMNS = "timestamp STRING, stock_symbol STRING, predicted_price DOUBLE, actual_price DOUBLE"
 
 
+def _cores(spark: SparkSession) -> int:
+    """Tasks per micro-batch: the cluster's default parallelism."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _ticks(tables_dir: str) -> TP.Topic:
     return TP.Topic("files", table_path(tables_dir, "tick_messages"))
 
@@ -36,7 +41,8 @@ def read_tick_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw tick messages read as a stream from the earliest offset, bytes untouched."""
     work = new_work_dir(spark, "read-ticks")
     out = os.path.join(work, "raw")
-    SC.drain(SC.land_raw(spark, _ticks(tables_dir), out, os.path.join(work, "ck"), TP.EARLIEST, available_now=True))
+    SC.drain(SC.land_raw(spark, _ticks(tables_dir), out, os.path.join(work, "ck"), TP.EARLIEST, available_now=True,
+                            min_partitions=_cores(spark)))
     return spark.read.parquet(out).select("msg_partition", "msg_offset", "msg_ts", "msg_value")
 
 
@@ -70,7 +76,8 @@ def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "score-stream")
     table = os.path.join(work, "predictions")
     SC.drain(SC.run_scoring_to_table(spark, _ticks(tables_dir), read_forest(spark, tables_dir), table,
-                                     os.path.join(work, "ck"), TP.EARLIEST, available_now=True))
+                                     os.path.join(work, "ck"), TP.EARLIEST, available_now=True,
+                            min_partitions=_cores(spark)))
     return SC.read_batch_table(spark, table, PREDICTION_COLUMNS)
 
 
@@ -84,7 +91,8 @@ def score_with_latest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         return read_forest(spark, tables_dir)
 
     SC.drain(SC.score_with_latest_model(spark, _ticks(tables_dir), models, table, os.path.join(work, "ck"),
-                                        TP.EARLIEST, available_now=True))
+                                        TP.EARLIEST, available_now=True,
+                            min_partitions=_cores(spark)))
     return SC.read_batch_table(spark, table, PREDICTION_COLUMNS + ", model_version STRING")
 
 
@@ -94,7 +102,8 @@ def score_to_topic_and_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = os.path.join(work, "archive")
     SC.drain(SC.score_to_topic_and_table(spark, _ticks(tables_dir), read_forest(spark, tables_dir),
                                          os.path.join(work, "topic"), table, os.path.join(work, "ck"),
-                                         TP.EARLIEST, available_now=True))
+                                         TP.EARLIEST, available_now=True,
+                            min_partitions=_cores(spark)))
     return SC.read_batch_table(spark, table, PREDICTION_COLUMNS)
 
 
@@ -104,7 +113,8 @@ def prediction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = os.path.join(work, "counts")
     SC.drain(SC.prediction_counts(spark, _ticks(tables_dir), read_forest(spark, tables_dir),
                                   os.path.join(work, "predictions"), counts, os.path.join(work, "ck"),
-                                  TP.EARLIEST, available_now=True))
+                                  TP.EARLIEST, available_now=True,
+                            min_partitions=_cores(spark)))
     return spark.read.parquet(counts).select(F.col("batch_id").cast("long").alias("batch_id"), "predictions")
 
 
@@ -113,7 +123,8 @@ def preview_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "preview")
     table = os.path.join(work, "preview")
     SC.drain(SC.preview_predictions(spark, _ticks(tables_dir), read_forest(spark, tables_dir), table,
-                                    os.path.join(work, "ck"), starting=TP.EARLIEST, available_now=True))
+                                    os.path.join(work, "ck"), starting=TP.EARLIEST, available_now=True,
+                            min_partitions=_cores(spark)))
     return spark.read.parquet(table)
 
 
@@ -122,7 +133,8 @@ def land_tick_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "landing")
     landed = os.path.join(work, "landed")
     SC.drain(SC.land_tick_stream(spark, _ticks(tables_dir), landed, os.path.join(work, "quarantine"),
-                                 os.path.join(work, "ck"), TP.EARLIEST, available_now=True))
+                                 os.path.join(work, "ck"), TP.EARLIEST, available_now=True,
+                            min_partitions=_cores(spark)))
     cols = ["msg_partition", "msg_offset", "msg_ts", "timestamp", "stock_symbol", *MSG.TICK_FIELDS[2:]]
     return spark.read.parquet(landed).select(*cols)
 
@@ -131,7 +143,8 @@ def read_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consumer: every prediction message from the earliest offset, decoded."""
     work = new_work_dir(spark, "consumer")
     out = os.path.join(work, "decoded")
-    SC.drain(SC.consume_predictions(spark, _predictions_topic(tables_dir), out, os.path.join(work, "ck")))
+    SC.drain(SC.consume_predictions(spark, _predictions_topic(tables_dir), out, os.path.join(work, "ck"),
+                                    min_partitions=_cores(spark)))
     return spark.read.parquet(out).select(
         "msg_partition", "msg_offset", "timestamp", "stock_symbol", "predicted_price", "actual_price")
 
@@ -141,7 +154,8 @@ def append_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "append")
     table = os.path.join(work, "table")
     SC.drain(SC.append_predictions(spark, _predictions_topic(tables_dir), table, os.path.join(work, "ck"),
-                                   TP.EARLIEST, available_now=True))
+                                   TP.EARLIEST, available_now=True,
+                            min_partitions=_cores(spark)))
     return SC.read_batch_table(spark, table, PREDICTION_COLUMNS)
 
 

@@ -17,7 +17,6 @@ from tickwise.schemas import (PREDICTION_NUMBER_FIELDS, PREDICTION_TEXT_FIELDS,
                               TICK_NUMBER_FIELDS, TICK_TEXT_FIELDS)
 
 CORRUPT = "_corrupt_record"
-NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 UNREADABLE = "unreadable"
 MISSING_FIELD = "missing_field"
@@ -36,14 +35,21 @@ def parse_json_fields(value: Column, fields: list[str]) -> Column:
     return F.from_json(text, _variant_schema(fields), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
-def _kind(v: Column) -> Column:
-    """JSON type of a variant field: 'absent', 'null', 'number', 'string', 'other'."""
-    t = F.schema_of_variant(v)
+NUMBER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
+
+
+def _type_name(v: Column) -> Column:
+    """Variant type name of a field: 'ABSENT', 'VOID' (JSON null), 'STRING', 'BIGINT', 'DECIMAL(p,s)'..."""
+    return F.when(v.isNull(), F.lit("ABSENT")).otherwise(F.schema_of_variant(v))
+
+
+def _kind(t: Column) -> Column:
+    """JSON kind from a type name: 'absent', 'null', 'number', 'string', 'other'."""
     return (
-        F.when(v.isNull(), F.lit("absent"))
-        .when(F.is_variant_null(v), F.lit("null"))
-        .when(t.rlike(NUMERIC_TYPE), F.lit("number"))
-        .when(t == F.lit("STRING"), F.lit("string"))
+        F.when(t == "ABSENT", F.lit("absent"))
+        .when(t == "VOID", F.lit("null"))
+        .when(t == "STRING", F.lit("string"))
+        .when(t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL"), F.lit("number"))
         .otherwise(F.lit("other"))
     )
 
@@ -60,41 +66,54 @@ def decode_json_fields(df: DataFrame, value_col: str, text_fields: list[str], nu
     ``reason`` (null when valid) is the first of: 'unreadable'; 'missing_field' (a field
     absent or null); 'bad_type' (a number field not a number, a text field neither a
     string nor a number); 'not_finite'.
+
+    The value is parsed once; each field's JSON type is computed once in its own
+    projection, and the typed values and the reason are built from those columns.
     """
     fields = text_fields + number_fields
-    parsed = "_parsed"
-    out = df.withColumn(parsed, parse_json_fields(F.col(value_col), fields))
-    p = F.col(parsed)
-    readable = p.isNotNull() & p[CORRUPT].isNull()
-    kinds = {f: _kind(p[f]) for f in fields}
-    typed = {}
+    keep = list(df.columns)
+
+    def stage(frame: DataFrame, *cols: Column) -> DataFrame:
+        # A one-row generator per input row. Predicates on its outputs cannot be pushed
+        # below it, so the optimizer never copies the parse or the type checks into a
+        # filter such as ``reason IS NULL``; each is evaluated once per message.
+        return frame.select(*[c for c in frame.columns], F.inline(F.array(F.struct(*cols))))
+
+    parsed = stage(df, parse_json_fields(F.col(value_col), fields).alias("_p"))
+    p = F.col("_p")
+    readable = (p.isNotNull() & p[CORRUPT].isNull()).alias("_readable")
+    named = stage(parsed, readable, *[_type_name(p[f]).alias(f"_t_{f}") for f in fields])
+    kind = {f: _kind(F.col(f"_t_{f}")) for f in fields}
+    typed = []
+    for f in text_fields:
+        ok = F.col("_r") & kind[f].isin("string", "number")
+        typed.append(F.when(ok, F.try_variant_get(p[f], "$", "string")).alias(f))
+    for f in number_fields:
+        ok = F.col("_r") & (kind[f] == "number")
+        typed.append(F.when(ok, F.try_variant_get(p[f], "$", "double")).alias(f))
+    carried = named.select(*keep, "_p", *[f"_t_{f}" for f in fields], F.col("_readable").alias("_r"))
+    values = stage(carried, *typed, *[kind[f].alias(f"_k_{f}") for f in fields], F.col("_r").alias("_ok"))
+    if not with_reason:
+        return values.select(*keep, *fields)
+    k = {f: F.col(f"_k_{f}") for f in fields}
+    missing = F.lit(False)
+    bad = F.lit(False)
+    nonfinite = F.lit(False)
+    for f in fields:
+        missing = missing | k[f].isin("absent", "null")
     for f in text_fields:
-        ok = kinds[f].isin("string", "number")
-        typed[f] = F.when(readable & ok, F.try_variant_get(p[f], "$", "string"))
+        bad = bad | (k[f] == "other")
     for f in number_fields:
-        typed[f] = F.when(readable & (kinds[f] == "number"), F.try_variant_get(p[f], "$", "double"))
-    cols = [typed[f].alias(f) for f in fields]
-    if with_reason:
-        missing = F.lit(False)
-        bad = F.lit(False)
-        nonfinite = F.lit(False)
-        for f in fields:
-            missing = missing | kinds[f].isin("absent", "null")
-        for f in text_fields:
-            bad = bad | ~kinds[f].isin("string", "number", "absent", "null")
-        for f in number_fields:
-            bad = bad | ~kinds[f].isin("number", "absent", "null")
-            d = typed[f]
-            nonfinite = nonfinite | (F.isnan(d) | (F.abs(d) == F.lit(float("inf"))))
-        reason = (
-            F.when(~readable, F.lit(UNREADABLE))
-            .when(missing, F.lit(MISSING_FIELD))
-            .when(bad, F.lit(BAD_TYPE))
-            .when(F.coalesce(nonfinite, F.lit(False)), F.lit(NOT_FINITE))
-        )
-        cols.append(reason.alias("reason"))
-    keep = [c for c in df.columns]
-    return out.select(*keep, *cols)
+        bad = bad | k[f].isin("string", "other")
+        d = F.col(f)
+        nonfinite = nonfinite | F.coalesce(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit(False))
+    reason = (
+        F.when(~F.col("_ok"), F.lit(UNREADABLE))
+        .when(missing, F.lit(MISSING_FIELD))
+        .when(bad, F.lit(BAD_TYPE))
+        .when(nonfinite, F.lit(NOT_FINITE))
+    )
+    return values.select(*keep, *fields, reason.alias("reason"))
 
 
 def decode_ticks(messages: DataFrame, value_col: str = "msg_value", with_reason: bool = False) -> DataFrame:

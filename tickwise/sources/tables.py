@@ -24,9 +24,23 @@ def read_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _conform(spark.read.schema(BAR_SCHEMA).parquet(table_path(tables_dir, "bars")), BAR_SCHEMA)
 
 
-def read_messages(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Round-robin a batch frame over the cluster's cores when its scan yields fewer splits.
+
+    JSON decoding and tree walks are CPU-bound per row. A large table already arrives in
+    many splits and is left alone (no shuffle); a table stored as a few large row groups
+    would otherwise be decoded by a few tasks.
+    """
+    parallelism = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
+def read_messages(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
     """A dump of a message topic (tick_messages or prediction_messages)."""
-    return _conform(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, name)), MESSAGE_SCHEMA)
+    df = _conform(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, name)), MESSAGE_SCHEMA)
+    return spread(df) if spread_rows else df
 
 
 def read_forest(spark: SparkSession, tables_dir: str, name: str = "forest_trees") -> DataFrame:

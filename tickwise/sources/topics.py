@@ -82,13 +82,15 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
 
 
 def read_topic_stream(spark: SparkSession, topic: Topic, starting: str | dict = LATEST,
-                      max_per_trigger: int | None = None) -> DataFrame:
+                      max_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """Subscribe to a topic as a stream of raw messages; bytes are untouched.
 
     ``starting`` is "latest" (default: only messages added after the query starts),
     "earliest", or a {partition: offset} map of the last offsets already seen. A
     restarted query resumes from its checkpoint instead. ``max_per_trigger`` bounds a
-    micro-batch (offsets for Kafka, files for a file topic).
+    micro-batch (offsets for Kafka, files for a file topic). ``min_partitions`` spreads
+    each Kafka micro-batch over at least that many tasks by splitting offset ranges,
+    without a shuffle; a file topic is split by its files.
     """
     if topic.format == "kafka":
         reader = spark.readStream.format("kafka").options(**topic.options)
@@ -96,6 +98,8 @@ def read_topic_stream(spark: SparkSession, topic: Topic, starting: str | dict =
             reader = reader.option("startingOffsets", starting)
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         return _kafka_columns(reader.load())
     folder, extra = _file_location(spark, topic.path)
     reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**extra)
@@ -103,9 +107,9 @@ def read_topic_stream(spark: SparkSession, topic: Topic, starting: str | dict =
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     df = reader.parquet(folder)
     if starting == LATEST:
-        return _after(df, end_offsets(spark, topic))
-    if isinstance(starting, dict):
-        return _after(df, {int(k): int(v) for k, v in starting.items()})
+        df = _after(df, end_offsets(spark, topic))
+    elif isinstance(starting, dict):
+        df = _after(df, {int(k): int(v) for k, v in starting.items()})
     return df
 
 

@@ -83,14 +83,14 @@ def drain(query: StreamingQuery) -> None:
 
 def run_scoring(spark: SparkSession, source: TP.Topic, forest: DataFrame, sink: TP.Topic, checkpoint: str,
                 starting: str | dict = TP.LATEST, version: str | None = None, available_now: bool = False,
-                max_per_trigger: int | None = None) -> StreamingQuery:
+                max_per_trigger: int | None = None, min_partitions: int | None = None) -> StreamingQuery:
     """Score the tick topic into the prediction topic as compact unkeyed JSON values.
 
     The model is checked before the query starts; a missing or malformed model raises.
     Empty micro-batches write nothing. With ``available_now`` the query drains what is
     there and stops; otherwise it runs until stopped (see :func:`run_until_stopped`).
     """
-    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger)
+    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions)
     out = MSG.encode_predictions(score_stream(stream, forest, version)).select(
         F.lit(None).cast("binary").alias("key"), "value")
     if sink.format == "kafka":
@@ -102,13 +102,13 @@ def run_scoring(spark: SparkSession, source: TP.Topic, forest: DataFrame, sink:
 
 def run_scoring_to_table(spark: SparkSession, source: TP.Topic, forest: DataFrame, table: str, checkpoint: str,
                          starting: str | dict = TP.LATEST, version: str | None = None, available_now: bool = False,
-                         max_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery:
+                         max_per_trigger: int | None = None, min_partitions: int | None = None, every: str | None = None) -> StreamingQuery:
     """The scoring service writing prediction records to a table, once per micro-batch.
 
     Restarting on the same checkpoint resumes from the stored offsets; a batch that was
     written but not committed is written again into its own partition, not added twice.
     """
-    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger)
+    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions)
     preds = score_stream(stream, forest, version)
     writer = preds.writeStream.foreachBatch(lambda df, bid: write_batch_table(df, table, bid))
     return _start(writer, checkpoint, available_now, every)
@@ -127,7 +127,7 @@ def assign_version(ticks: DataFrame, model_versions: list[tuple[str, object]], t
 
 def score_with_latest_model(spark: SparkSession, source: TP.Topic, models: Callable[[], DataFrame], table: str,
                             checkpoint: str, starting: str | dict = TP.LATEST, available_now: bool = False,
-                            max_per_trigger: int | None = None) -> StreamingQuery:
+                            max_per_trigger: int | None = None, min_partitions: int | None = None) -> StreamingQuery:
     """Score each tick with the model version current when it arrived, without restarts.
 
     ``models`` returns the published forest versions (only completely written ones,
@@ -147,7 +147,7 @@ def score_with_latest_model(spark: SparkSession, source: TP.Topic, models: Calla
                             F.col("close").alias("actual_price"), "model_version")
         write_batch_table(out, table, batch_id)
 
-    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger)
+    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions)
     return _start(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
@@ -165,13 +165,13 @@ def published_models(spark: SparkSession, path: str) -> Callable[[], DataFrame]:
 
 def score_to_topic_and_table(spark: SparkSession, source: TP.Topic, forest: DataFrame, topic_dir: str, table: str,
                              checkpoint: str, starting: str | dict = TP.LATEST, version: str | None = None,
-                             available_now: bool = False, max_per_trigger: int | None = None) -> StreamingQuery:
+                             available_now: bool = False, max_per_trigger: int | None = None, min_partitions: int | None = None) -> StreamingQuery:
     """Score each micro-batch once and write it to the prediction topic folder and an archive table.
 
     Both writes are per-batch and idempotent; if either fails the batch fails and is
     replayed, so the batch commits only when both sinks hold it.
     """
-    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger)
+    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions)
     preds = score_stream(stream, forest, version)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -188,9 +188,9 @@ def score_to_topic_and_table(spark: SparkSession, source: TP.Topic, forest: Data
 
 def prediction_counts(spark: SparkSession, source: TP.Topic, forest: DataFrame, table: str, counts_table: str,
                       checkpoint: str, starting: str | dict = TP.LATEST, available_now: bool = False,
-                      max_per_trigger: int | None = None) -> StreamingQuery:
+                      max_per_trigger: int | None = None, min_partitions: int | None = None) -> StreamingQuery:
     """Score into ``table`` and record (batch_id, predictions) for each batch that wrote any."""
-    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger)
+    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions)
     preds = score_stream(stream, forest)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -207,9 +207,9 @@ def prediction_counts(spark: SparkSession, source: TP.Topic, forest: DataFrame,
 
 def preview_predictions(spark: SparkSession, source: TP.Topic, forest: DataFrame, preview_table: str, checkpoint: str,
                         rows: int = 20, starting: str | dict = TP.LATEST, available_now: bool = False,
-                        max_per_trigger: int | None = None) -> StreamingQuery:
+                        max_per_trigger: int | None = None, min_partitions: int | None = None) -> StreamingQuery:
     """Print the first ``rows`` predictions of each micro-batch for an operator, and keep them."""
-    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger)
+    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions)
     preds = score_stream(stream, forest)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -222,13 +222,13 @@ def preview_predictions(spark: SparkSession, source: TP.Topic, forest: DataFrame
 
 def land_tick_stream(spark: SparkSession, source: TP.Topic, landed: str, quarantine: str, checkpoint: str,
                      starting: str | dict = TP.LATEST, available_now: bool = False,
-                     max_per_trigger: int | None = None) -> StreamingQuery:
+                     max_per_trigger: int | None = None, min_partitions: int | None = None) -> StreamingQuery:
     """Land valid ticks as a typed table and quarantine the rest with raw bytes and reason.
 
     Each message goes to exactly one table, once: both writes are per-batch idempotent
     and the checkpoint holds the offsets.
     """
-    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger)
+    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions)
     checked = MSG.split_valid_ticks(stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -246,31 +246,32 @@ def land_tick_stream(spark: SparkSession, source: TP.Topic, landed: str, quarant
 
 def append_predictions(spark: SparkSession, source: TP.Topic, table: str, checkpoint: str,
                        starting: str | dict = TP.EARLIEST, available_now: bool = False,
-                       max_per_trigger: int | None = None) -> StreamingQuery:
+                       max_per_trigger: int | None = None, min_partitions: int | None = None) -> StreamingQuery:
     """Decode the prediction topic and append the four fields to a table, batch by batch.
 
     A replayed batch replaces its own rows; predictions the topic holds twice stay twice.
     """
-    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger)
+    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions)
     decoded = MSG.decode_predictions(stream).select("timestamp", "stock_symbol", "predicted_price", "actual_price")
     writer = decoded.writeStream.foreachBatch(lambda df, bid: write_batch_table(df, table, bid))
     return _start(writer, checkpoint, available_now)
 
 
 def consume_predictions(spark: SparkSession, source: TP.Topic, path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, min_partitions: int | None = None) -> StreamingQuery:
     """The consumer: decode the prediction topic from the earliest offset into a Parquet folder.
 
     The checkpoint replaces a consumer group: a rerun resumes after the last message read.
     """
-    stream = TP.read_topic_stream(spark, source, TP.EARLIEST)
+    stream = TP.read_topic_stream(spark, source, TP.EARLIEST, None, min_partitions)
     decoded = MSG.decode_predictions(stream).select(
         "msg_partition", "msg_offset", "timestamp", "stock_symbol", "predicted_price", "actual_price")
     return _start(decoded.writeStream.format("parquet").option("path", path), checkpoint, available_now)
 
 
 def land_raw(spark: SparkSession, source: TP.Topic, path: str, checkpoint: str,
-             starting: str | dict = TP.LATEST, available_now: bool = False) -> StreamingQuery:
+             starting: str | dict = TP.LATEST, available_now: bool = False,
+             min_partitions: int | None = None) -> StreamingQuery:
     """Copy raw messages of a topic, untouched, into a Parquet folder (exactly once)."""
-    stream = TP.read_topic_stream(spark, source, starting)
+    stream = TP.read_topic_stream(spark, source, starting, None, min_partitions)
     return _start(stream.writeStream.format("parquet").option("path", path), checkpoint, available_now)
