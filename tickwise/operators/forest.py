@@ -84,6 +84,7 @@ def forest_stats(forest: DataFrame, by: list[str] | None = None) -> DataFrame:
         F.sum(F.size(F.filter("left_child", lambda c: c == -1))).cast("long").alias("leaves"),
         F.max("depth").cast("int").alias("max_depth"),
         F.bool_and("valid").alias("valid"),
+        *([F.max(TRAINED_AT).alias(TRAINED_AT)] if TRAINED_AT in forest.columns and TRAINED_AT not in by else []),
     )
 
 
@@ -167,13 +168,18 @@ def predict(df: DataFrame, forest: DataFrame, features: list[str] = FEATURES, ve
     every row. Every version used is checked first and a malformed one raises
     ForestError. Works on batch and streaming frames alike.
     """
+    # One small aggregate over the model table: versions, sizes and validity.
+    stats = forest_stats(forest).limit(MAX_VERSIONS + 1).collect()
+    if len(stats) > MAX_VERSIONS:
+        raise ForestError(f"more than {MAX_VERSIONS} model versions")
     if version_col is None:
-        version = version or latest_version(forest)
+        if version is None and stats:
+            version = max(stats, key=lambda r: (r[TRAINED_AT], r[MODEL_VERSION]))[MODEL_VERSION]
+        stats = [r for r in stats if r[MODEL_VERSION] == version]
         forest = forest.filter(F.col(MODEL_VERSION) == F.lit(version))
         rows = df.withColumn("_mv", F.lit(version))
     else:
         rows = df.withColumn("_mv", F.col(version_col))
-    stats = forest_stats(forest).collect()
     if not stats:
         raise ForestError(f"model version {version!r} not found")
     broken = [r[MODEL_VERSION] for r in stats if not r["valid"]]
