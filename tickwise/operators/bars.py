@@ -18,6 +18,16 @@ def clean_bars(bars: DataFrame, price: str = "close") -> DataFrame:
     return bars.filter(is_finite(F.col(price))).dropDuplicates()
 
 
+def usable_bars(bars: DataFrame, price: str = "close") -> DataFrame:
+    """Bars with a finite close, repeated deliveries not yet removed.
+
+    Series jobs take these with ``SeriesSpec(distinct=True)``, which removes repeats
+    inside the partitioning that numbers the series; the result equals using
+    :func:`clean_bars` and saves one full shuffle.
+    """
+    return bars.filter(is_finite(F.col(price)))
+
+
 def bar_quality_report(bars: DataFrame, symbol: str = SYMBOL, time: str = TIME) -> DataFrame:
     """Per symbol: delivered rows, repeated deliveries, unusable and zero closes, inverted ranges.
 

@@ -34,7 +34,7 @@ class SeriesSpec:
 
     def __init__(self, symbol: str = SYMBOL, order: str | list[str] = TIME, price: str = CLOSE,
                  ma_window: int = 5, vol_window: int = 5, rsi_period: int = 14,
-                 layout: S.SeriesLayout = S.DEFAULT_LAYOUT):
+                 layout: S.SeriesLayout = S.DEFAULT_LAYOUT, distinct: bool = False):
         self.symbol = symbol
         self.order = [order] if isinstance(order, str) else list(order)
         self.price = price
@@ -42,6 +42,9 @@ class SeriesSpec:
         self.vol_window = vol_window
         self.rsi_period = rsi_period
         self.layout = layout
+        # True when the input may still hold repeated deliveries: rows identical in every
+        # column are then kept once while the series are numbered, with no extra shuffle.
+        self.distinct = distinct
 
     @property
     def lookback(self) -> int:
@@ -53,7 +56,7 @@ DEFAULT_SPEC = SeriesSpec()
 
 def frame(bars: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, lookahead: int = 1) -> DataFrame:
     """Number and frame the bar series for the indicator windows."""
-    return S.frame_series(bars, spec.symbol, spec.order, spec.lookback, lookahead, spec.layout)
+    return S.frame_series(bars, spec.symbol, spec.order, spec.lookback, lookahead, spec.layout, spec.distinct)
 
 
 def with_changes(framed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
@@ -163,7 +166,7 @@ def compound_prices(bars: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, start: flo
     nothing and row 1 is exactly ``start``. The running sum uses per-bucket totals, so a
     long series is not summed in one task.
     """
-    framed = frame(bars, SeriesSpec(spec.symbol, spec.order, spec.price, 1, 1, 1, spec.layout), 0)
+    framed = frame(bars, SeriesSpec(spec.symbol, spec.order, spec.price, 1, 1, 1, spec.layout, spec.distinct), 0)
     w = S.window(spec.symbol)
     price = F.col(spec.price)
     if log_return is None:

@@ -64,19 +64,21 @@ def _join_on_key(left: DataFrame, right: DataFrame, key: str, other: str, how: s
     return left.join(r, cond, how).drop("_rkey", "_rother")
 
 
-def number_series(df: DataFrame, key: str, order: list[str], layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
+def number_series(df: DataFrame, key: str, order: list[str], layout: SeriesLayout = DEFAULT_LAYOUT,
+                  distinct: bool = False) -> DataFrame:
     """Add ``_rn`` (1-based position in the key's series by ``order``) and ``_n`` (series length).
 
     ``order`` must be a total order within a key. Ranking happens per (key, chunk);
     chunk counts are aggregated and prefixed per key (a table of keys x chunks), then
-    joined back, so the plan never gathers a series in one task.
+    joined back, so the plan never gathers a series in one task. With ``distinct``,
+    rows identical in every column are first kept once, inside the same (key, chunk)
+    partitioning, so deduplication costs no shuffle of its own.
     """
     chunk = "_chunk"
-    local = (
-        df.withColumn(chunk, _chunk_expr(order[0], layout))
-        .repartition(key, chunk)
-        .withColumn("_local_rn", F.row_number().over(Window.partitionBy(key, chunk).orderBy(*order)))
-    )
+    local = df.withColumn(chunk, _chunk_expr(order[0], layout)).repartition(key, chunk)
+    if distinct:
+        local = local.dropDuplicates()
+    local = local.withColumn("_local_rn", F.row_number().over(Window.partitionBy(key, chunk).orderBy(*order)))
     counts = local.groupBy(key, chunk).agg(F.count(F.lit(1)).alias("_cnt"))
     by_key = Window.partitionBy(key).orderBy(chunk)
     offsets = counts.select(
@@ -119,9 +121,9 @@ def frame_numbered(df: DataFrame, key: str, lookback: int, lookahead: int, layou
 
 
 def frame_series(df: DataFrame, key: str, order: list[str], lookback: int, lookahead: int,
-                 layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
+                 layout: SeriesLayout = DEFAULT_LAYOUT, distinct: bool = False) -> DataFrame:
     """Number the series of ``key`` by ``order`` and frame them for row windows."""
-    return frame_numbered(number_series(df, key, order, layout), key, lookback, lookahead, layout)
+    return frame_numbered(number_series(df, key, order, layout, distinct), key, lookback, lookahead, layout)
 
 
 def window(key: str) -> Window:

@@ -11,13 +11,18 @@ from tickwise.sources.tables import read_bars
 KEY = ["stock_symbol", "timestamp"]
 
 
-def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.clean_bars(read_bars(spark, tables_dir))
+# Series jobs read bars with a finite close and drop repeated deliveries while numbering
+# each symbol's series, in the same shuffle (see SeriesSpec.distinct).
+SPEC = I.SeriesSpec(distinct=True)
+
+
+def _usable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.usable_bars(read_bars(spark, tables_dir))
 
 
 def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct bars with a finite close."""
-    return _clean(spark, tables_dir).select(*BAR_COLUMNS)
+    return B.clean_bars(read_bars(spark, tables_dir)).select(*BAR_COLUMNS)
 
 
 def bar_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,62 +31,62 @@ def bar_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def previous_close(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.previous_close(_clean(spark, tables_dir)).select(*KEY, "close", "prev_close")
+    return I.previous_close(_usable(spark, tables_dir), SPEC).select(*KEY, "close", "prev_close")
 
 
 def price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.price_change(_clean(spark, tables_dir)).select(*KEY, "close", "change")
+    return I.price_change(_usable(spark, tables_dir), SPEC).select(*KEY, "close", "change")
 
 
 def returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.returns(_clean(spark, tables_dir)).select(*KEY, "close", "returns")
+    return I.returns(_usable(spark, tables_dir), SPEC).select(*KEY, "close", "returns")
 
 
 def moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.moving_average(_clean(spark, tables_dir)).select(*KEY, "close", "ma_5")
+    return I.moving_average(_usable(spark, tables_dir), SPEC).select(*KEY, "close", "ma_5")
 
 
 def volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.volatility(_clean(spark, tables_dir)).select(*KEY, "close", "volatility")
+    return I.volatility(_usable(spark, tables_dir), SPEC).select(*KEY, "close", "volatility")
 
 
 def gain_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.gain_loss(_clean(spark, tables_dir)).select(*KEY, "change", "gain", "loss")
+    return I.gain_loss(_usable(spark, tables_dir), SPEC).select(*KEY, "change", "gain", "loss")
 
 
 def average_gain_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.average_gain_loss(_clean(spark, tables_dir)).select(*KEY, "avg_gain", "avg_loss")
+    return I.average_gain_loss(_usable(spark, tables_dir), SPEC).select(*KEY, "avg_gain", "avg_loss")
 
 
 def rsi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.rsi(_clean(spark, tables_dir)).select(*KEY, "rsi")
+    return I.rsi(_usable(spark, tables_dir), SPEC).select(*KEY, "rsi")
 
 
 def add_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean bar with returns, volatility, rsi and ma_5."""
-    return I.add_indicators(_clean(spark, tables_dir)).select(*BAR_COLUMNS, "returns", "volatility", "rsi", "ma_5")
+    return I.add_indicators(_usable(spark, tables_dir), SPEC).select(*BAR_COLUMNS, "returns", "volatility", "rsi", "ma_5")
 
 
 def compound_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A rebased price index per symbol from the bars' log returns."""
-    return I.compound_prices(_clean(spark, tables_dir)).select(*KEY, "log_return", "price_index")
+    return I.compound_prices(_usable(spark, tables_dir), SPEC).select(*KEY, "log_return", "price_index")
 
 
 def next_close_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.next_close_label(_clean(spark, tables_dir)).select(*KEY, "close", "label")
+    return D.next_close_label(_usable(spark, tables_dir), SPEC).select(*KEY, "close", "label")
 
 
 def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.chronological_split(_clean(spark, tables_dir)).select(*KEY, "is_train")
+    return D.chronological_split(_usable(spark, tables_dir), SPEC).select(*KEY, "is_train")
 
 
 def labelled_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features, label, split and usable flag for every clean bar."""
-    return D.labelled_training_table(_clean(spark, tables_dir)).select(
+    return D.labelled_training_table(_usable(spark, tables_dir), SPEC).select(
         *KEY, *FEATURES, "close", "label", "is_train", "usable")
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 11 model features of each clean bar with all of them finite, as one array."""
-    ind = I.add_indicators(_clean(spark, tables_dir))
+    ind = I.add_indicators(_usable(spark, tables_dir), SPEC)
     return D.assemble_features(ind, keep=KEY)

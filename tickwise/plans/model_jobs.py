@@ -21,7 +21,7 @@ KEY = ["stock_symbol", "timestamp"]
 
 
 def _training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.labelled_training_table(B.clean_bars(read_bars(spark, tables_dir)))
+    return D.labelled_training_table(B.usable_bars(read_bars(spark, tables_dir)), I.SeriesSpec(distinct=True))
 
 
 def _holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,14 +72,14 @@ def compare_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_bar_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prediction records for every bar of the history whose features are complete."""
-    ind = I.add_indicators(B.clean_bars(read_bars(spark, tables_dir))).filter(all_finite(FEATURES))
+    ind = I.add_indicators(B.usable_bars(read_bars(spark, tables_dir)), I.SeriesSpec(distinct=True)).filter(all_finite(FEATURES))
     scored = M.predict(ind, read_forest(spark, tables_dir))
     return scored.select(*KEY, F.col("prediction").alias("predicted_price"), F.col("close").alias("actual_price"))
 
 
 def forecast_next_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol, the forest's forecast of the close after its latest bar."""
-    ind = I.add_indicators(B.clean_bars(read_bars(spark, tables_dir)))
+    ind = I.add_indicators(B.usable_bars(read_bars(spark, tables_dir)), I.SeriesSpec(distinct=True))
     row = F.struct("timestamp", *[c for c in ind.columns if c != "timestamp"])
     last = ind.groupBy("stock_symbol").agg(F.max_by(row, F.col("timestamp")).alias("r")).select("r.*")
     scored = M.predict(last, read_forest(spark, tables_dir))

@@ -179,7 +179,7 @@ def publish_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The producer: every clean bar with indicators as an unkeyed JSON tick message."""
     work = new_work_dir(spark, "publish")
     topic = TP.Topic("files", os.path.join(work, "topic"))
-    bars = I.add_indicators(B.clean_bars(read_bars(spark, tables_dir)))
+    bars = I.add_indicators(B.usable_bars(read_bars(spark, tables_dir)), I.SeriesSpec(distinct=True))
     TP.write_topic(MSG.encode_ticks(bars), topic)
     return TP.read_written(spark, topic)
 
