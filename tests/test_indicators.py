@@ -113,3 +113,17 @@ def test_layout_does_not_change_results(spark):
     ci_cut = ordered(I.compound_prices(df, small))
     for a, b in zip(ci_base, ci_cut):
         assert a["price_index"] == pytest.approx(b["price_index"], rel=1e-12)
+
+
+def test_dedup_while_numbering_equals_clean_first(spark):
+    """Repeated deliveries dropped inside the numbering shuffle give the clean-bars result."""
+    from tickwise.operators import bars as B
+    df = bars(spark, {"HOT": [100 + (i % 9) for i in range(120)], "B": CLOSES}, step=timedelta(minutes=11))
+    repeated = df.unionByName(df.filter(F.col("close") > 104)).unionByName(
+        df.limit(3).withColumn("close", F.lit(float("nan"))))
+    layout = S.SeriesLayout(bucket_rows=15, chunk="hour")
+    cols = ["stock_symbol", "timestamp", "returns", "volatility", "rsi", "ma_5", "label", "is_train"]
+    want = ordered(D.labelled_training_table(B.clean_bars(repeated), I.SeriesSpec(layout=layout)).select(*cols))
+    got = ordered(D.labelled_training_table(B.usable_bars(repeated), I.SeriesSpec(layout=layout, distinct=True)).select(*cols))
+    assert len(got) == len(want) == 120 + 16
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
