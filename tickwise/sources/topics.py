@@ -89,8 +89,8 @@ def read_topic_stream(spark: SparkSession, topic: Topic, starting: str | dict =
     "earliest", or a {partition: offset} map of the last offsets already seen. A
     restarted query resumes from its checkpoint instead. ``max_per_trigger`` bounds a
     micro-batch (offsets for Kafka, files for a file topic). ``min_partitions`` spreads
-    each Kafka micro-batch over at least that many tasks by splitting offset ranges,
-    without a shuffle; a file topic is split by its files.
+    each micro-batch over at least that many tasks: Kafka splits offset ranges without a
+    shuffle; a file topic is repartitioned round-robin.
     """
     if topic.format == "kafka":
         reader = spark.readStream.format("kafka").options(**topic.options)
@@ -110,7 +110,7 @@ def read_topic_stream(spark: SparkSession, topic: Topic, starting: str | dict =
         df = _after(df, end_offsets(spark, topic))
     elif isinstance(starting, dict):
         df = _after(df, {int(k): int(v) for k, v in starting.items()})
-    return df
+    return df.repartition(min_partitions) if min_partitions else df
 
 
 def write_topic(messages: DataFrame, topic: Topic) -> None:
