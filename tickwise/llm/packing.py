@@ -2,9 +2,9 @@
 
 Pieces are dealt at random to parts. Each part is packed by best-fit decreasing, and
 dual-feasible functions give a lower bound on its number of sequences. A part that meets its
-bound is proven optimal and keeps its sequences, but for the emptiest one. What unfilled
-sequences hold elsewhere, and those emptiest ones, are exchanged: they are pooled, dealt anew
-and packed again, for as long as that saves sequences.
+bound is proven optimal and keeps its sequences, but for those with room that documents of
+other parts might fill. What these hold, and what unfilled sequences of the other parts hold,
+is exchanged: it is pooled, dealt anew and packed again, for as long as that saves sequences.
 """
 
 from __future__ import annotations
@@ -110,14 +110,14 @@ def _packer(size: int, number: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         bins, offsets = best_fit(lengths, size)
         fill = np.bincount(bins, lengths)
         proven = len(fill) <= fewest_sequences(lengths, size)
-        keeps = (fill == size) | (proven & (np.arange(len(fill)) != fill.argmin()))
+        keeps = (fill == size) | (proven & (fill * 64 >= size * 63))
         base = (number << 58) + (int(rows["part"].iloc[0]) << 24)
         return pd.DataFrame({"key": rows["key"], "length": lengths, "sequence_id": base + bins, "offset": offsets, "settled": keeps[bins]})
 
     return pack_part
 
 
-def pack(pieces: DataFrame, size: int = 1024, key: str = "key", part_rows: int = 20_000, most_rounds: int = 6) -> DataFrame:
+def pack(pieces: DataFrame, size: int = 1024, key: str = "key", part_rows: int = 200_000, most_rounds: int = 6) -> DataFrame:
     """``key, sequence_id, offset`` for every row of ``pieces`` (unique ``key`` long, ``length`` 1 to ``size``).
 
     Parts hold about ``part_rows`` pieces. Sequences have no gaps, and their numbers are
