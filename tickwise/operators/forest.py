@@ -6,12 +6,9 @@ A forest is a table with one row per tree (``model_version``, ``trained_at``,
 This one format is what the fitter exports, what is saved and loaded, and what the
 scorer reads, so a forest trained here and one trained elsewhere score alike.
 
-Scoring packs each version's trees into one row and attaches it to the rows to score
-with a broadcast equi-join on the version. The walk is a Spark SQL higher-order
-function (``aggregate`` over the trees, and over the depth of each tree), so it stays
-in the JVM with no Python in the data path. The packed forest is broadcast only after
-its node count has been checked against ``max_broadcast_nodes``; a larger forest is
-scored in groups of trees, each group under the bound, and the partial sums are added.
+Scoring walks the trees over whole column batches with NumPy. The trees travel as broadcast
+variables, in groups of at most ``max_broadcast_nodes`` nodes; each group adds its trees'
+sums and numbers of trees to a row, so every row is scored by all trees of its version.
 """
 
 from __future__ import annotations
@@ -19,10 +16,13 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections import defaultdict
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.schemas import FEATURES, FOREST_SCHEMA, TREE_COLUMNS
@@ -30,7 +30,6 @@ from tickwise.schemas import FEATURES, FOREST_SCHEMA, TREE_COLUMNS
 MODEL_VERSION = "model_version"
 TRAINED_AT = "trained_at"
 MAX_BROADCAST_NODES = 2_000_000
-MAX_VERSIONS = 10_000
 
 
 class ForestError(ValueError):
@@ -91,9 +90,7 @@ def forest_stats(forest: DataFrame, by: list[str] | None = None) -> DataFrame:
 def versions(forest: DataFrame) -> list[tuple[str, object]]:
     """(model_version, trained_at) of every version, oldest first. A small aggregate."""
     rows = (forest.groupBy(MODEL_VERSION).agg(F.max(TRAINED_AT).alias(TRAINED_AT))
-            .orderBy(TRAINED_AT, MODEL_VERSION).limit(MAX_VERSIONS + 1).collect())
-    if len(rows) > MAX_VERSIONS:
-        raise ForestError(f"more than {MAX_VERSIONS} model versions")
+            .orderBy(TRAINED_AT, MODEL_VERSION).collect())
     return [(r[MODEL_VERSION], r[TRAINED_AT]) for r in rows]
 
 
@@ -126,96 +123,117 @@ def load_forest(forest: DataFrame, version: str | None = None) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Scoring
 
-def _walk(tree: str, x: str) -> str:
-    return f"""{tree}.prediction[aggregate(sequence(1, greatest({tree}.depth, 1)), 0,
-        (node, s) -> CASE WHEN {tree}.left_child[node] < 0 THEN node
-                          WHEN {x}[{tree}.feature_index[node]] <= {tree}.threshold[node] THEN {tree}.left_child[node]
-                          ELSE {tree}.right_child[node] END)]"""
-
-
-def pack(forest: DataFrame, key: str = MODEL_VERSION) -> DataFrame:
-    """One row per version: its trees, in tree_id order, with their depths."""
-    checked = check_trees(forest)
-    tree = F.struct(*[F.col(c) for c in TREE_COLUMNS], F.col("depth"))
-    return checked.groupBy(key).agg(F.array_sort(F.collect_list(tree)).alias("_trees"))
-
-
-def _tree_groups(forest: DataFrame, max_nodes: int) -> list[list[int]]:
-    """Tree ids cut into groups whose packed node count stays under ``max_nodes``."""
-    sizes = (forest.groupBy("tree_id").agg(F.sum(F.size("left_child")).alias("n"))
-             .orderBy("tree_id").collect())
-    groups, current, total = [], [], 0
-    for r in sizes:
-        n = int(r["n"] or 0)
-        if current and total + n > max_nodes:
-            groups.append(current)
-            current, total = [], 0
-        current.append(r["tree_id"])
+class Tree:
+    """One tree's node lists as arrays, walked by all rows of a batch at once."""
+
+    def __init__(self, row):
+        self.version = row[MODEL_VERSION]
+        self.left, self.right, self.feature = (np.array(row[c], np.int64) for c in ("left_child", "right_child", "feature_index"))
+        self.threshold, self.prediction = (np.array(row[c], np.float64) for c in ("threshold", "prediction"))
+
+    def leaves(self, x: np.ndarray) -> np.ndarray:
+        """The prediction of the leaf that each row of ``x`` reaches."""
+        node, rows = np.zeros(len(x), np.int64), np.arange(len(x))
+        while True:
+            rows = rows[self.left[node[rows]] >= 0]
+            if not len(rows):
+                return self.prediction[node]
+            at = node[rows]
+            goes_left = x[rows, self.feature[at]] <= self.threshold[at]
+            node[rows] = np.where(goes_left, self.left[at], self.right[at])
+
+
+def _tree_groups(forest: DataFrame, max_nodes: int) -> list[list]:
+    """(version, tree_id) of every tree, cut into groups of at most ``max_nodes`` nodes."""
+    sizes = forest.select(MODEL_VERSION, "tree_id", F.size("left_child").alias("n")).orderBy(MODEL_VERSION, "tree_id").collect()
+    groups, total = [[]], 0
+    for version, tree, n in sizes:
+        if n > max_nodes:
+            raise ForestError(f"tree {tree} of {version!r} has {n} nodes; max_broadcast_nodes is {max_nodes}")
+        if total + n > max_nodes:
+            groups.append([])
+            total = 0
+        groups[-1].append((version, tree))
         total += n
-    if current:
-        groups.append(current)
     return groups
 
 
+class Scorer:
+    """A checked forest on its way to the executors; prepare it once and score any number of frames.
+
+    ``version`` limits it to one version (default: the latest); with ``all_versions`` each
+    row names its own. A missing version or a malformed tree raises ForestError.
+    """
+
+    def __init__(self, forest: DataFrame, version: str | None = None, all_versions: bool = False,
+                 max_broadcast_nodes: int = MAX_BROADCAST_NODES):
+        self.version = None if all_versions else version or latest_version(forest)
+        if not all_versions:
+            forest = forest.filter(F.col(MODEL_VERSION) == F.lit(self.version))
+        stats = forest_stats(forest).select(MODEL_VERSION, "valid").collect()
+        if not stats:
+            raise ForestError(f"model version {self.version!r} not found")
+        broken = [r[MODEL_VERSION] for r in stats if not r["valid"]]
+        if broken:
+            raise ForestError(f"malformed trees in model versions {broken}")
+        self.groups = []
+        for group in _tree_groups(forest, max_broadcast_nodes):
+            wanted = defaultdict(list)
+            for name, tree in group:
+                wanted[name].append(tree)
+            chosen = F.lit(False)
+            for name, trees in wanted.items():
+                chosen = chosen | ((F.col(MODEL_VERSION) == name) & F.col("tree_id").between(min(trees), max(trees)))
+            rows = forest.filter(chosen).orderBy(MODEL_VERSION, "tree_id").collect()
+            self.groups.append(forest.sparkSession.sparkContext.broadcast([Tree(r) for r in rows]))
+
+    def predict(self, df: DataFrame, features: list[str] = FEATURES, version_col: str | None = None,
+                output: str = "prediction") -> DataFrame:
+        """Adds ``output``; null for rows whose version has no trees."""
+        version = F.col(version_col) if version_col else F.lit(self.version)
+        parts = [_group_sums(g)(version.cast("string"), *[F.col(c).cast("double") for c in features]) for g in self.groups]
+        scored = df.withColumns({f"_part{i}": part for i, part in enumerate(parts)})
+        total, trees = (sum((F.col(f"_part{i}")[name] for i in range(len(parts))), F.lit(0)) for name in ("total", "trees"))
+        return scored.withColumn(output, F.try_divide(total, trees)).drop(*[f"_part{i}" for i in range(len(parts))])
+
+
+def _group_sums(group):
+    """A function of version and features: the sum of a group's trees and their number."""
+
+    @F.pandas_udf("total double, trees long")
+    def sums(version: pd.Series, *columns: pd.Series) -> pd.DataFrame:
+        x, names = np.column_stack([c.to_numpy(np.float64, na_value=np.nan) for c in columns]), version.to_numpy()
+        total, trees = np.zeros(len(x)), np.zeros(len(x), np.int64)
+        own = {name: np.flatnonzero(names == name) for name in {t.version for t in group.value}}
+        for tree in group.value:
+            rows = own[tree.version]
+            if len(rows):
+                total[rows] += tree.leaves(x[rows])
+                trees[rows] += 1
+        return pd.DataFrame({"total": total, "trees": trees})
+
+    return sums
+
+
 def predict(df: DataFrame, forest: DataFrame, features: list[str] = FEATURES, version: str | None = None,
             version_col: str | None = None, output: str = "prediction",
             max_broadcast_nodes: int = MAX_BROADCAST_NODES) -> DataFrame:
     """Adds ``output``: the mean over the version's trees of the leaf each row reaches.
 
     In each tree, start at node 0; while the node has children, go left when
-    feature[feature_index] <= threshold, else right. ``version_col`` names a column
-    that picks the version per row; otherwise ``version`` (default: the latest) scores
-    every row. Every version used is checked first and a malformed one raises
-    ForestError. Works on batch and streaming frames alike.
+    feature[feature_index] <= threshold, else right (also for a null feature). ``version_col``
+    names a column that picks the version per row; otherwise ``version`` (default: the latest)
+    scores every row. Works on batch and streaming frames alike.
     """
-    # One small aggregate over the model table: versions, sizes and validity.
-    stats = forest_stats(forest).limit(MAX_VERSIONS + 1).collect()
-    if len(stats) > MAX_VERSIONS:
-        raise ForestError(f"more than {MAX_VERSIONS} model versions")
-    if version_col is None:
-        if version is None and stats:
-            version = max(stats, key=lambda r: (r[TRAINED_AT], r[MODEL_VERSION]))[MODEL_VERSION]
-        stats = [r for r in stats if r[MODEL_VERSION] == version]
-        forest = forest.filter(F.col(MODEL_VERSION) == F.lit(version))
-        rows = df.withColumn("_mv", F.lit(version))
-    else:
-        rows = df.withColumn("_mv", F.col(version_col))
-    if not stats:
-        raise ForestError(f"model version {version!r} not found")
-    broken = [r[MODEL_VERSION] for r in stats if not r["valid"]]
-    if broken:
-        raise ForestError(f"malformed trees in model versions {broken}")
-    total_nodes = sum(int(r["nodes"]) for r in stats)
-    forest = forest.withColumnRenamed(MODEL_VERSION, "_mv")
-    if total_nodes <= max_broadcast_nodes:
-        groups = [None]
-    else:
-        groups = _tree_groups(forest, max_broadcast_nodes)
-    x = "_x"
-    scored = rows.withColumn(x, F.array(*[F.col(c).cast("double") for c in features]))
-    partials = []
-    for i, ids in enumerate(groups):
-        part = forest if ids is None else forest.filter(F.col("tree_id").isin(ids))
-        packed = pack(part, "_mv").withColumnRenamed("_trees", f"_trees{i}")
-        if i == 0:
-            counts = forest.groupBy("_mv").agg(F.count(F.lit(1)).alias("_ntrees"))
-            packed = packed.join(counts, "_mv")
-        # The packed forest is small and its size was checked above.
-        scored = scored.join(F.broadcast(packed), "_mv", "inner")
-        walk = f"aggregate(_trees{i}, CAST(0 AS DOUBLE), (acc, t) -> acc + {_walk('t', x)})"
-        scored = scored.withColumn(f"_p{i}", F.expr(walk)).drop(f"_trees{i}")
-        partials.append(f"_p{i}")
-    total = F.col(partials[0])
-    for p in partials[1:]:
-        total = total + F.col(p)
-    return scored.withColumn(output, total / F.col("_ntrees")).drop(x, "_mv", "_ntrees", *partials)
+    scorer = Scorer(forest, version, version_col is not None, max_broadcast_nodes)
+    return scorer.predict(df, features, version_col, output)
 
 
 # ---------------------------------------------------------------------------
 # Fitting
 
 def fit_forest(train: DataFrame, features: list[str] = FEATURES, label: str = "label", trees: int = 100,
-               depth: int = 10, seed: int = 42, max_bins: int = 32, subset: str = "all",
+               depth: int = 10, seed: int = 42, max_bins: int = 256, subset: str = "all",
                order: list[str] | None = None, partitions: int | None = None,
                work_dir: str | None = None) -> DataFrame:
     """Fit one regression forest with MLlib and return it in the node-table layout.

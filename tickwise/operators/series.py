@@ -58,9 +58,9 @@ def _chunk_expr(order_col: str, layout: SeriesLayout) -> Column:
 
 
 def _join_on_key(left: DataFrame, right: DataFrame, key: str, other: str, how: str = "inner") -> DataFrame:
-    """Join on (key, other) with a null-safe key, keeping the left's columns plus the right's new ones."""
+    """Join on (key, other) (neither is null), keeping the left's columns plus the right's new ones."""
     r = right.withColumnRenamed(key, "_rkey").withColumnRenamed(other, "_rother")
-    cond = left[key].eqNullSafe(r["_rkey"]) & (left[other] == r["_rother"])
+    cond = (left[key] == r["_rkey"]) & (left[other] == r["_rother"])
     return left.join(r, cond, how).drop("_rkey", "_rother")
 
 
@@ -68,14 +68,15 @@ def number_series(df: DataFrame, key: str, order: list[str], layout: SeriesLayou
                   distinct: bool = False) -> DataFrame:
     """Add ``_rn`` (1-based position in the key's series by ``order``) and ``_n`` (series length).
 
-    ``order`` must be a total order within a key. Ranking happens per (key, chunk);
+    ``order`` must be a total order within a key, and a null key raises. Ranking happens per (key, chunk);
     chunk counts are aggregated and prefixed per key (a table of keys x chunks), then
     joined back, so the plan never gathers a series in one task. With ``distinct``,
     rows identical in every column are first kept once, inside the same (key, chunk)
     partitioning, so deduplication costs no shuffle of its own.
     """
     chunk = "_chunk"
-    local = df.withColumn(chunk, _chunk_expr(order[0], layout)).repartition(key, chunk)
+    named = F.coalesce(F.col(key), F.raise_error(F.lit(f"null {key} in a series")).cast("string"), F.lit(""))
+    local = df.withColumns({key: named, chunk: _chunk_expr(order[0], layout)}).repartition(key, chunk)
     if distinct:
         local = local.dropDuplicates()
     local = local.withColumn("_local_rn", F.row_number().over(Window.partitionBy(key, chunk).orderBy(*order)))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,8 +83,8 @@ def backfill_bar_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_next_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol, the forest's forecast of the close after its latest bar."""
     ind = I.add_indicators(B.usable_bars(read_bars(spark, tables_dir)), I.SeriesSpec(distinct=True))
-    row = F.struct("timestamp", *[c for c in ind.columns if c != "timestamp"])
-    last = ind.groupBy("stock_symbol").agg(F.max_by(row, F.col("timestamp")).alias("r")).select("r.*")
+    latest = ind.groupBy("stock_symbol").agg(F.max("timestamp").alias("timestamp"))
+    last = ind.join(latest, ["stock_symbol", "timestamp"], "left_semi").dropDuplicates(["stock_symbol"])
     scored = M.predict(last, read_forest(spark, tables_dir))
     forecast = F.when(all_finite(FEATURES), F.col("prediction"))
     return scored.select("stock_symbol", "timestamp", "close", forecast.alias("forecast"))
@@ -101,9 +104,11 @@ def prediction_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per loadable forest version: trees, nodes, leaves and max depth."""
-    stats = M.forest_stats(read_forest(spark, tables_dir))
-    return stats.filter("valid").select("model_version", "trees", "nodes", "leaves", "max_depth")
+    """Per saved forest version: trees, nodes, leaves and max depth. A malformed or missing one raises."""
+    forest = read_forest(spark, tables_dir)
+    for version, _ in M.versions(forest) or [(None, None)]:
+        M.load_forest(forest, version)
+    return M.forest_stats(forest).select("model_version", "trees", "nodes", "leaves", "max_depth")
 
 
 def _fit(train: DataFrame) -> DataFrame:
@@ -116,35 +121,34 @@ def fit_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fit(train)
 
 
-def _train_evaluate(table: DataFrame, model_path: str) -> DataFrame:
-    """Fit on usable training rows, save to ``model_path``, score the usable test rows
-    with the saved model and report counts and errors in one aggregate."""
-    usable = table.filter(F.col("usable")) if "usable" in table.columns else table
-    forest = (_fit(usable.filter(F.col("is_train")))
-              .withColumn("model_version", F.lit("trained"))
-              .withColumn("trained_at", F.localtimestamp()))
-    saved = M.read_saved_forest(table.sparkSession, model_path) if M.save_forest(forest, model_path) else None
-    test = M.predict(usable.filter(~F.col("is_train")), saved)
-    train = usable.filter(F.col("is_train")).withColumn("prediction", F.lit(None).cast("double"))
-    both = train.unionByName(test)
-    test_row = ~F.col("is_train")
-    mae = F.avg(F.when(test_row, F.abs(F.col("label") - F.col("prediction"))))
-    mean_label = F.avg(F.when(test_row, F.col("label")))
-    return both.agg(
+def train_model(table: DataFrame, model_path: str) -> DataFrame:
+    """Fit a forest on the training rows of a labelled table and save it at ``model_path``.
+
+    The model replaces the one saved there before and has a version name of its own. Returns
+    one row: training and test rows, and the saved model's mean absolute and relative error
+    on the test rows. Rows that are not ``usable`` take no part.
+    """
+    table = (table.filter(F.col("usable")) if "usable" in table.columns else table).persist()
+    fitted = _fit(table.filter(F.col("is_train")))
+    version = f"trained-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    M.save_forest(fitted.withColumn("model_version", F.lit(version)).withColumn("trained_at", F.localtimestamp()), model_path)
+    scored = M.predict(table, M.read_saved_forest(table.sparkSession, model_path))
+    test = ~F.col("is_train")
+    mae = F.avg(F.when(test, F.abs(F.col("label") - F.col("prediction"))))
+    return scored.agg(
         F.count(F.when(F.col("is_train"), 1)).cast("long").alias("train_rows"),
-        F.count(F.when(test_row, 1)).cast("long").alias("test_rows"),
+        F.count(F.when(test, 1)).cast("long").alias("test_rows"),
         mae.alias("mae"),
-        (F.lit(100.0) * F.try_divide(mae, mean_label)).alias("relative_mae"),
+        (F.lit(100.0) * F.try_divide(mae, F.avg(F.when(test, F.col("label"))))).alias("relative_mae"),
     )
 
 
-def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training job: label, split 80/20 in time order, fit, score the holdout, save."""
-    return _train_evaluate(_training_table(spark, tables_dir), new_work_dir(spark, "model"))
+def train_and_evaluate(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """The training job: label, split 80/20 in time order, fit, save at ``model_path``, score the holdout."""
+    return train_model(_training_table(spark, tables_dir), model_path or new_work_dir(spark, "model"))
 
 
-def train_on_synthetic_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_on_synthetic_bars(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Train and evaluate the forest on 10,000 synthetic minute bars per symbol of the bars."""
     symbols = read_bars(spark, tables_dir).select("stock_symbol").distinct()
-    table = G.synthetic_training_table(symbols)
-    return _train_evaluate(table, new_work_dir(spark, "model"))
+    return train_model(G.synthetic_training_table(symbols), model_path or new_work_dir(spark, "model"))

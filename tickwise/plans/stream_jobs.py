@@ -64,10 +64,8 @@ def run_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = TP.Topic("files", os.path.join(work, "predictions"))
     forest = read_forest(spark, tables_dir)
     SC.drain(SC.run_scoring(spark, _ticks(tables_dir), forest, sink, os.path.join(work, "ck"), TP.EARLIEST,
-                            available_now=True))
-    written = spark.read.parquet(sink.path)
-    return MSG.decode_json_fields(written, "value", ["timestamp", "stock_symbol"],
-                                  ["predicted_price", "actual_price"]).select(
+                            available_now=True, min_partitions=_cores(spark)))
+    return MSG.decode_predictions(TP.read_topic(spark, sink)).select(
         "timestamp", "stock_symbol", "predicted_price", "actual_price")
 
 
@@ -101,7 +99,7 @@ def score_to_topic_and_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "two-sinks")
     table = os.path.join(work, "archive")
     SC.drain(SC.score_to_topic_and_table(spark, _ticks(tables_dir), read_forest(spark, tables_dir),
-                                         os.path.join(work, "topic"), table, os.path.join(work, "ck"),
+                                         TP.Topic("files", os.path.join(work, "topic")), table, os.path.join(work, "ck"),
                                          TP.EARLIEST, available_now=True,
                             min_partitions=_cores(spark)))
     return SC.read_batch_table(spark, table, PREDICTION_COLUMNS)

@@ -2,8 +2,8 @@
 
 Streaming checkpoints, sinks and model exports must live on storage every executor
 and a restarted driver can reach, so they go under the folder the cluster names in
-``spark.checkpoint.dir``. Only when a session has none (a laptop, a test) is a fresh
-local folder created and set.
+``spark.checkpoint.dir``. A local session without one (a laptop, a test) gets a fresh local
+folder; a cluster without one is an error.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickwise-"))
     return sc.getCheckpointDir()
 

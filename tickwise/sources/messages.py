@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from tickwise.schemas import (PREDICTION_NUMBER_FIELDS, PREDICTION_TEXT_FIELDS, TICK_FIELDS,
                               TICK_NUMBER_FIELDS, TICK_TEXT_FIELDS)
 
-CORRUPT = "_corrupt_record"
-
 UNREADABLE = "unreadable"
 MISSING_FIELD = "missing_field"
 BAD_TYPE = "bad_type"
@@ -25,14 +23,14 @@ NOT_FINITE = "not_finite"
 REASONS = [UNREADABLE, MISSING_FIELD, BAD_TYPE, NOT_FINITE]
 
 
-def _variant_schema(fields: list[str]) -> str:
-    return ", ".join([f"`{f}` VARIANT" for f in fields] + [f"`{CORRUPT}` STRING"])
-
-
 def parse_json_fields(value: Column, fields: list[str]) -> Column:
-    """Parse UTF-8 JSON text or bytes into a struct of VARIANT fields plus a corrupt marker."""
-    text = value.cast("string")
-    return F.from_json(text, _variant_schema(fields), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    """The fields of UTF-8 JSON text or bytes as a struct of VARIANTs; null unless it is exactly one object.
+
+    The text is read as the only element of a list, so anything beside the object is an error.
+    """
+    schema = "ARRAY<STRUCT<" + ", ".join(f"`{f}`: VARIANT" for f in fields) + ">>"
+    found = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 NUMBER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
@@ -54,11 +52,16 @@ def _kind(t: Column) -> Column:
     )
 
 
+def _number_text(value: Column, field: str) -> Column:
+    """The number of a field as it is written in the message, such as 7.10."""
+    return F.regexp_extract(value, rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+
+
 def decode_json_fields(df: DataFrame, value_col: str, text_fields: list[str], number_fields: list[str],
                        with_reason: bool = False) -> DataFrame:
     """Add typed columns for the JSON fields of ``value_col`` (and a ``reason`` column).
 
-    Text fields: JSON strings as sent, JSON numbers as their text. Number fields:
+    Text fields: JSON strings as sent, JSON numbers as their text in the message. Number fields:
     doubles from JSON numbers (integers included), NaN and infinities kept. A missing
     field, a null or a value of another type gives null for that field only. A value
     that is null, empty, not JSON or not an object gives all fields null.
@@ -81,13 +84,16 @@ def decode_json_fields(df: DataFrame, value_col: str, text_fields: list[str], nu
 
     parsed = stage(df, parse_json_fields(F.col(value_col), fields).alias("_p"))
     p = F.col("_p")
-    readable = (p.isNotNull() & p[CORRUPT].isNull()).alias("_readable")
+    readable = p.isNotNull().alias("_readable")
     named = stage(parsed, readable, *[_type_name(p[f]).alias(f"_t_{f}") for f in fields])
     kind = {f: _kind(F.col(f"_t_{f}")) for f in fields}
     typed = []
     for f in text_fields:
         ok = F.col("_r") & kind[f].isin("string", "number")
-        typed.append(F.when(ok, F.try_variant_get(p[f], "$", "string")).alias(f))
+        text = F.try_variant_get(p[f], "$", "string")
+        written = _number_text(F.col(value_col).cast("string"), f)
+        same = (kind[f] == "number") & (written.try_cast("double") == text.try_cast("double"))
+        typed.append(F.when(ok, F.when(same, written).otherwise(text)).alias(f))
     for f in number_fields:
         ok = F.col("_r") & (kind[f] == "number")
         typed.append(F.when(ok, F.try_variant_get(p[f], "$", "double")).alias(f))
@@ -157,15 +163,16 @@ def encode_predictions(predictions: DataFrame) -> DataFrame:
     return predictions.select(F.to_json(body).alias("value"))
 
 
-def encode_ticks(bars: DataFrame, time_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+def encode_ticks(bars: DataFrame) -> DataFrame:
     """Tick messages (key null, value JSON) from bars that carry the 14 tick fields.
 
-    The bar time is written as text in ``time_format``; non-finite numbers are left out.
+    The bar time is written as yyyy-MM-dd HH:mm:ss, as the clock showed it in any time zone;
+    non-finite numbers are left out.
     """
     fields = []
     for f in TICK_FIELDS:
         if f == "timestamp":
-            fields.append(F.date_format(F.col(f), time_format).alias(f))
+            fields.append(F.substring(F.col(f).cast("string"), 1, 19).alias(f))
         elif f == "stock_symbol":
             fields.append(F.col(f).cast("string").alias(f))
         else:

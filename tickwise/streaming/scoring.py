@@ -1,7 +1,7 @@
 """The scoring service and other Structured Streaming jobs over message topics.
 
-Scoring is stateless: each valid tick is decoded, scored with the forest's node table
-(broadcast to the executors) and turned into a four-field prediction record, all in
+Scoring is stateless: each valid tick is decoded, scored with the forest (broadcast to
+the executors once) and turned into a four-field prediction record, all in
 one shuffle-free plan. Progress lives in a checkpoint location, so a restarted query
 resumes from its stored offsets. Table sinks write each micro-batch into its own
 ``batch_id`` partition with dynamic partition overwrite, so a batch that is replayed
@@ -90,7 +90,7 @@ def run_scoring(spark: SparkSession, source: TP.Topic, forest: DataFrame, sink:
     Empty micro-batches write nothing. With ``available_now`` the query drains what is
     there and stops; otherwise it runs until stopped (see :func:`run_until_stopped`).
     """
-    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions)
+    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions, checkpoint)
     out = MSG.encode_predictions(score_stream(stream, forest, version)).select(
         F.lit(None).cast("binary").alias("key"), "value")
     if sink.format == "kafka":
@@ -108,7 +108,7 @@ def run_scoring_to_table(spark: SparkSession, source: TP.Topic, forest: DataFram
     Restarting on the same checkpoint resumes from the stored offsets; a batch that was
     written but not committed is written again into its own partition, not added twice.
     """
-    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions)
+    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions, checkpoint)
     preds = score_stream(stream, forest, version)
     writer = preds.writeStream.foreachBatch(lambda df, bid: write_batch_table(df, table, bid))
     return _start(writer, checkpoint, available_now, every)
@@ -121,7 +121,7 @@ def assign_version(ticks: DataFrame, model_versions: list[tuple[str, object]], t
         raise M.ForestError("no model version is published")
     pick = F.lit(model_versions[0][0])
     for name, trained_at in model_versions:
-        pick = F.when(F.col(time_col) >= F.lit(trained_at).cast("timestamp_ntz"), F.lit(name)).otherwise(pick)
+        pick = F.when(F.col(time_col) >= F.lit(str(trained_at)).cast("timestamp_ntz"), F.lit(name)).otherwise(pick)
     return ticks.withColumn("model_version", pick)
 
 
@@ -132,53 +132,59 @@ def score_with_latest_model(spark: SparkSession, source: TP.Topic, models: Calla
 
     ``models`` returns the published forest versions (only completely written ones,
     for example :func:`published_models`). It is re-read for each micro-batch, and the
-    packed model is rebuilt only when the set of versions changes.
+    forest is sent to the executors anew only when the versions have changed.
     """
-    state: dict = {"versions": None, "models": None}
+    state: dict = {"versions": None, "scorer": None}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         current = models()
         vs = M.versions(current)
         if vs != state["versions"]:
-            state["versions"], state["models"] = vs, current
+            state["versions"], state["scorer"] = vs, M.Scorer(current, all_versions=True)
         ticks = assign_version(MSG.valid_ticks(batch), state["versions"])
-        scored = M.predict(ticks, state["models"], version_col="model_version")
+        scored = state["scorer"].predict(ticks, version_col="model_version")
         out = scored.select("timestamp", "stock_symbol", F.col("prediction").alias("predicted_price"),
                             F.col("close").alias("actual_price"), "model_version")
         write_batch_table(out, table, batch_id)
 
-    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions)
+    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions, checkpoint)
     return _start(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
 def published_models(spark: SparkSession, path: str) -> Callable[[], DataFrame]:
-    """A model loader over a registry folder: every committed version folder under ``path``."""
+    """A model loader over a registry folder: the newest committed save of each version under ``path``."""
 
     def load() -> DataFrame:
         found = M.committed_versions(spark, path)
         if not found:
             raise M.ForestError(f"no model published under {path}")
-        return spark.read.parquet(*found)
+        saved = spark.read.parquet(*found).withColumn("_save", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2))
+        newest = saved.groupBy("model_version").agg(F.max("_save").alias("_save"))
+        return saved.join(newest, ["model_version", "_save"], "left_semi").drop("_save")
 
     return load
 
 
-def score_to_topic_and_table(spark: SparkSession, source: TP.Topic, forest: DataFrame, topic_dir: str, table: str,
+def score_to_topic_and_table(spark: SparkSession, source: TP.Topic, forest: DataFrame, sink: TP.Topic, table: str,
                              checkpoint: str, starting: str | dict = TP.LATEST, version: str | None = None,
                              available_now: bool = False, max_per_trigger: int | None = None, min_partitions: int | None = None) -> StreamingQuery:
-    """Score each micro-batch once and write it to the prediction topic folder and an archive table.
+    """Score each micro-batch once and write it to the prediction topic and an archive table.
 
-    Both writes are per-batch and idempotent; if either fails the batch fails and is
-    replayed, so the batch commits only when both sinks hold it.
+    If either write fails, the batch fails and is replayed, so it commits only when both
+    sinks hold it. A replay replaces its rows in the table and in a file topic; a Kafka topic
+    may then hold them twice.
     """
-    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions)
+    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions, checkpoint)
     preds = score_stream(stream, forest, version)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             encoded = MSG.encode_predictions(batch).select(F.lit(None).cast("binary").alias("key"), "value")
-            write_batch_table(TP.file_messages(encoded), topic_dir, batch_id)
+            if sink.format == "kafka":
+                TP.write_topic(encoded, sink)
+            else:
+                write_batch_table(TP.file_messages(encoded), sink.path, batch_id)
             write_batch_table(batch, table, batch_id)
         finally:
             batch.unpersist()
@@ -190,7 +196,7 @@ def prediction_counts(spark: SparkSession, source: TP.Topic, forest: DataFrame,
                       checkpoint: str, starting: str | dict = TP.LATEST, available_now: bool = False,
                       max_per_trigger: int | None = None, min_partitions: int | None = None) -> StreamingQuery:
     """Score into ``table`` and record (batch_id, predictions) for each batch that wrote any."""
-    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions)
+    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions, checkpoint)
     preds = score_stream(stream, forest)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -209,13 +215,16 @@ def preview_predictions(spark: SparkSession, source: TP.Topic, forest: DataFrame
                         rows: int = 20, starting: str | dict = TP.LATEST, available_now: bool = False,
                         max_per_trigger: int | None = None, min_partitions: int | None = None) -> StreamingQuery:
     """Print the first ``rows`` predictions of each micro-batch for an operator, and keep them."""
-    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions)
+    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions, checkpoint)
     preds = score_stream(stream, forest)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        head = batch.limit(rows)
-        head.show(rows, truncate=False)
-        write_batch_table(head, preview_table, batch_id)
+        head = batch.limit(rows).persist()
+        try:
+            head.show(rows, truncate=False)
+            write_batch_table(head, preview_table, batch_id)
+        finally:
+            head.unpersist()
 
     return _start(preds.writeStream.foreachBatch(handle), checkpoint, available_now)
 
@@ -228,7 +237,7 @@ def land_tick_stream(spark: SparkSession, source: TP.Topic, landed: str, quarant
     Each message goes to exactly one table, once: both writes are per-batch idempotent
     and the checkpoint holds the offsets.
     """
-    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions)
+    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions, checkpoint)
     checked = MSG.split_valid_ticks(stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -251,7 +260,7 @@ def append_predictions(spark: SparkSession, source: TP.Topic, table: str, checkp
 
     A replayed batch replaces its own rows; predictions the topic holds twice stay twice.
     """
-    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions)
+    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions, checkpoint)
     decoded = MSG.decode_predictions(stream).select("timestamp", "stock_symbol", "predicted_price", "actual_price")
     writer = decoded.writeStream.foreachBatch(lambda df, bid: write_batch_table(df, table, bid))
     return _start(writer, checkpoint, available_now)
@@ -273,5 +282,5 @@ def land_raw(spark: SparkSession, source: TP.Topic, path: str, checkpoint: str,
              starting: str | dict = TP.LATEST, available_now: bool = False,
              min_partitions: int | None = None) -> StreamingQuery:
     """Copy raw messages of a topic, untouched, into a Parquet folder (exactly once)."""
-    stream = TP.read_topic_stream(spark, source, starting, None, min_partitions)
+    stream = TP.read_topic_stream(spark, source, starting, None, min_partitions, checkpoint)
     return _start(stream.writeStream.format("parquet").option("path", path), checkpoint, available_now)
