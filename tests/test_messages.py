@@ -49,6 +49,11 @@ CASES = [
     ("array", json.dumps([GOOD]), "unreadable"),
     ("empty", "", "unreadable"),
     ("null value", None, "unreadable"),
+    ("text after the object", json.dumps(GOOD) + " xyz", "unreadable"),
+    ("two objects", json.dumps(GOOD) * 2, "unreadable"),
+    ("two listed objects", json.dumps(GOOD) + "," + json.dumps(GOOD), "unreadable"),
+    ("single quotes", json.dumps(GOOD).replace('"', "'"), "unreadable"),
+    ("number as written", json.dumps(GOOD).replace('"AAA"', "7.10"), None),
 ]
 
 
@@ -74,7 +79,8 @@ def test_decoded_values(checked):
     assert math.isnan(checked[15]["close"])
     assert checked[16]["high"] == math.inf and checked[17]["low"] == -math.inf
     assert checked[13]["stock_symbol"] is None
-    for i in range(20, 25):
+    assert checked[29]["stock_symbol"] == "7.10"
+    for i in range(20, 29):
         assert all(checked[i][f] is None for f in TICK_FIELDS)
 
 

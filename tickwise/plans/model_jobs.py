@@ -111,8 +111,8 @@ def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.forest_stats(forest).select("model_version", "trees", "nodes", "leaves", "max_depth")
 
 
-def _fit(train: DataFrame) -> DataFrame:
-    return M.fit_forest(train, order=KEY)
+def _fit(train: DataFrame, **settings) -> DataFrame:
+    return M.fit_forest(train, order=KEY, **settings)
 
 
 def fit_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,15 +121,15 @@ def fit_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fit(train)
 
 
-def train_model(table: DataFrame, model_path: str) -> DataFrame:
+def train_model(table: DataFrame, model_path: str, **settings) -> DataFrame:
     """Fit a forest on the training rows of a labelled table and save it at ``model_path``.
 
     The model replaces the one saved there before and has a version name of its own. Returns
     one row: training and test rows, and the saved model's mean absolute and relative error
-    on the test rows. Rows that are not ``usable`` take no part.
+    on the test rows. Rows that are not ``usable`` take no part. ``settings`` go to the fit.
     """
     table = (table.filter(F.col("usable")) if "usable" in table.columns else table).persist()
-    fitted = _fit(table.filter(F.col("is_train")))
+    fitted = _fit(table.filter(F.col("is_train")), **settings)
     version = f"trained-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     M.save_forest(fitted.withColumn("model_version", F.lit(version)).withColumn("trained_at", F.localtimestamp()), model_path)
     scored = M.predict(table, M.read_saved_forest(table.sparkSession, model_path))

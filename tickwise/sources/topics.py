@@ -48,13 +48,13 @@ def _kafka_columns(df: DataFrame) -> DataFrame:
 
 
 def _file_location(spark: SparkSession, path: str) -> tuple[str, dict]:
-    """A folder to list and the options that restrict it to ``path`` when it is one file."""
+    """A folder to list and how: all files below it, or only ``path`` when that is one file."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return os.path.dirname(path.rstrip("/")), {"pathGlobFilter": os.path.basename(path.rstrip("/"))}
-    return path, {}
+    return path, {"recursiveFileLookup": "true"}
 
 
 def end_offsets(spark: SparkSession, topic: Topic) -> dict[int, int]:

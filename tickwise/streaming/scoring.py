@@ -87,7 +87,7 @@ def run_scoring(spark: SparkSession, source: TP.Topic, forest: DataFrame, sink:
     """Score the tick topic into the prediction topic as compact unkeyed JSON values.
 
     The model is checked before the query starts; a missing or malformed model raises.
-    Empty micro-batches write nothing. With ``available_now`` the query drains what is
+    A replayed batch replaces its messages in a file topic. With ``available_now`` the query drains what is
     there and stops; otherwise it runs until stopped (see :func:`run_until_stopped`).
     """
     stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions, checkpoint)
@@ -96,7 +96,7 @@ def run_scoring(spark: SparkSession, source: TP.Topic, forest: DataFrame, sink:
     if sink.format == "kafka":
         writer = out.writeStream.format("kafka").options(**sink.options)
     else:
-        writer = TP.file_messages(out).writeStream.format("parquet").option("path", sink.path)
+        writer = out.writeStream.foreachBatch(lambda df, bid: write_batch_table(TP.file_messages(df), sink.path, bid))
     return _start(writer, checkpoint, available_now)
 
 
