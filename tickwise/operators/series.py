@@ -127,6 +127,31 @@ def frame_series(df: DataFrame, key: str, order: list[str], lookback: int, looka
     return frame_numbered(number_series(df, key, order, layout, distinct), key, lookback, lookahead, layout)
 
 
+def with_next_event(rows: DataFrame, events: DataFrame, key: str, time: str, value: str,
+                    layout: SeriesLayout = SeriesLayout(chunk="minute")) -> DataFrame:
+    """``rows`` plus ``value`` of the first event of the same key that is later than the row.
+
+    ``events`` has one row per (``key``, ``time``) with a non-null ``value``; rows without a
+    later event get null. Rows look ahead inside their own time chunk, and where it has no
+    later event they take the first one of the next chunk that has any, from a table of keys
+    x chunks. No task holds more than one chunk of a key.
+    """
+    empty = F.lit(None).cast(events.schema[value].dataType)
+    both = rows.withColumns({value: empty, "_event": F.lit(False)}).unionByName(
+        events.select(key, time, value, F.lit(True).alias("_event")), allowMissingColumns=True)
+    named = F.coalesce(F.col(key), F.raise_error(F.lit(f"null {key} in a series")).cast("string"), F.lit(""))
+    both = both.withColumns({key: named, "_chunk": _chunk_expr(time, layout)}).repartition(key, "_chunk")
+    # Latest first, so that what follows a row in time precedes it here; events at the row's own time come after it.
+    latest_first = Window.partitionBy(key, "_chunk").orderBy(F.desc(time), "_event")
+    earlier_rows = (Window.unboundedPreceding, -1)
+    near = both.withColumn("_near", F.last(value, ignorenulls=True).over(latest_first.rowsBetween(*earlier_rows)))
+    firsts = both.groupBy(key, "_chunk").agg(F.min_by(value, F.when(F.col("_event"), F.col(time))).alias("_first"))
+    by_chunk = Window.partitionBy(key).orderBy(F.desc("_chunk")).rowsBetween(*earlier_rows)
+    later = firsts.select(key, "_chunk", F.last("_first", ignorenulls=True).over(by_chunk).alias("_later"))
+    joined = _join_on_key(near.filter(~F.col("_event")), later, key, "_chunk")
+    return joined.withColumn(value, F.coalesce("_near", "_later")).select(*rows.columns, value)
+
+
 def window(key: str) -> Window:
     """The window spec for a framed series: one bucket, in series order."""
     return Window.partitionBy(key, BUCKET).orderBy(RN)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.numeric import all_finite
@@ -15,7 +15,7 @@ from tickwise.operators import forest as M
 from tickwise.operators import indicators as I
 from tickwise.operators import metrics as E
 from tickwise.operators import synthetic as G
-from tickwise.schemas import FEATURES
+from tickwise.schemas import FEATURES, FOREST_SCHEMA
 from tickwise.session import new_work_dir
 from tickwise.sources import messages as MSG
 from tickwise.sources.tables import read_bars, read_forest, read_messages
@@ -60,6 +60,28 @@ def naive_forecast_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return errs.select("stock_symbol", "rows", "mae", "relative_mae")
 
 
+def backtest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, what 1 becomes by holding the stock only after forecasts above the close, and by always holding it.
+
+    Bars with a close or label of 0 or less take no part, and trading costs nothing. Products
+    are sums of logarithms, so a long series is added up by partial aggregates.
+    """
+    close, label, forecast = F.col("close"), F.col("label"), F.col("prediction")
+    held, growth = forecast > close, F.log(label / close)
+    value = lambda steps: F.exp(F.coalesce(F.sum(steps), F.lit(0.0)))
+    hit = (held & (label > close)) | ((forecast < close) & (label < close))
+    return holdout_predictions(spark, tables_dir).filter((close > 0) & (label > 0)).groupBy("stock_symbol").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(held).alias("long_rows"), F.count_if(hit).alias("hits"),
+        value(F.when(held, growth)).alias("strategy_value"), value(growth).alias("hold_value"))
+
+
+def synthetic_naive_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of 'next close = this close' on the holdout that ``train_on_synthetic_bars`` reports on."""
+    table = G.synthetic_training_table(read_bars(spark, tables_dir).select("stock_symbol").distinct())
+    errs = E.forecast_errors(table.filter(~F.col("is_train")), forecast="close")
+    return errs.select(F.col("rows").alias("test_rows"), "mae", "relative_mae")
+
+
 def compare_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout error of every saved forest version, to judge a switch of versions."""
     forest = read_forest(spark, tables_dir)
@@ -152,3 +174,32 @@ def train_on_synthetic_bars(spark: SparkSession, tables_dir: str, model_path: st
     """Train and evaluate the forest on 10,000 synthetic minute bars per symbol of the bars."""
     symbols = read_bars(spark, tables_dir).select("stock_symbol").distinct()
     return train_model(G.synthetic_training_table(symbols), model_path or new_work_dir(spark, "model"))
+
+
+def walk_forward(table: DataFrame, **settings) -> DataFrame:
+    """Per day of a labelled table, the error of a forest that was fitted on all earlier days.
+
+    Returns day, train_rows, test_rows, mae, relative_mae and naive_mae (of 'next close = this
+    close'). The first day has nothing to learn from and is left out. Days are fitted one after
+    the other, each by a distributed fit, and then scored in one pass, every row by its own
+    day's forest. ``settings`` go to the fits.
+    """
+    rows = table.filter(F.col("usable")).withColumn("day", F.to_date("timestamp")).persist()
+    sizes = rows.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+    days = [r["day"] for r in sizes.orderBy("day").collect()]
+    forests = table.sparkSession.createDataFrame([], FOREST_SCHEMA)
+    for day in days[1:]:
+        fitted = _fit(rows.filter(F.col("day") < F.lit(day)), **settings)
+        forests = forests.unionByName(fitted.withColumn("model_version", F.lit(str(day))), allowMissingColumns=True)
+    tested = rows.filter(F.col("day").isin(days[1:])).withColumn("model_version", F.col("day").cast("string"))
+    scored = M.predict(tested, forests, version_col="model_version")
+    naive = F.avg(F.abs(F.col("label") - F.col("close"))).alias("naive_mae")
+    errs = scored.groupBy("day").agg(*E.error_columns(), naive).withColumnRenamed("rows", "test_rows")
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)  # one row per day
+    learned = sizes.select("day", F.sum("n").over(before).alias("train_rows"))
+    return errs.join(learned, "day").select("day", "train_rows", "test_rows", "mae", "relative_mae", "naive_mae")
+
+
+def walk_forward_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How stable daily retraining is: each day's error of the forest trained on the days before."""
+    return walk_forward(_training_table(spark, tables_dir))

@@ -4,24 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.numeric import all_finite
+from tickwise.operators import bars as B
 from tickwise.operators import forest as M
+from tickwise.operators import indicators as I
+from tickwise.schemas import FEATURES
 from tickwise.session import new_work_dir
 from tickwise.sources import messages as MSG
 from tickwise.sources import topics as TP
-from tickwise.sources.tables import read_forest, read_messages
+from tickwise.sources.tables import read_bars, read_forest, read_messages
 
-TICK_TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?$"
 ARRIVAL = ["msg_ts", "msg_partition", "msg_offset"]
 
 
-def tick_time(text: Column) -> Column:
-    """The time that a tick's timestamp text states; null if it states none."""
-    return F.when(text.rlike(TICK_TIME), text.try_cast("timestamp_ntz"))
-
-
 def minute_bars(ticks: DataFrame) -> DataFrame:
     """One-minute bars, in the columns of a bar table, from valid ticks with their messages.
 
@@ -30,7 +28,7 @@ def minute_bars(ticks: DataFrame) -> DataFrame:
     """
     prices = ["open", "high", "low", "close", "volume", "bid_price", "ask_price", "market_sentiment"]
     once = ticks.groupBy("msg_value", "timestamp", "stock_symbol", *prices).agg(F.min(F.struct(*ARRIVAL)).alias("arrival"))
-    timed = once.withColumn("time", tick_time(F.col("timestamp"))).filter("time is not null")
+    timed = once.withColumn("time", MSG.stated_time(F.col("timestamp"))).filter("time is not null")
     order = F.struct("time", "arrival")
     last = [F.max_by(c, order).alias(c) for c in ("close", "bid_price", "ask_price", "market_sentiment")]
     bars = timed.groupBy("stock_symbol", F.date_trunc("minute", "time").cast("timestamp_ntz").alias("timestamp")).agg(
@@ -59,3 +57,18 @@ def backfill_missed_predictions(spark: SparkSession, tables_dir: str) -> DataFra
     encoded = MSG.encode_predictions(records).select(F.lit(None).cast("binary").alias("key"), "value")
     TP.write_topic(encoded, TP.Topic("files", os.path.join(new_work_dir(spark, "backfill"), "predictions")))
     return records
+
+
+def forecast_live_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast the close after each live minute from prices alone.
+
+    The live bars continue the stored series, so their indicators look back into the history,
+    and those inside the messages are not used. A minute that the history holds already is no
+    live one. The forecast is null where a feature is missing.
+    """
+    history = B.usable_bars(read_bars(spark, tables_dir))
+    live = bars_from_ticks(spark, tables_dir).join(history.select("stock_symbol", "timestamp"), ["stock_symbol", "timestamp"], "left_anti")
+    series = history.withColumn("live", F.lit(False)).unionByName(live.withColumn("live", F.lit(True)))
+    current = I.add_indicators(series, I.SeriesSpec(distinct=True)).filter("live")
+    scored = M.predict(current, read_forest(spark, tables_dir))
+    return scored.select("stock_symbol", "timestamp", "close", F.when(all_finite(FEATURES), F.col("prediction")).alias("forecast"))

@@ -8,13 +8,16 @@ folder, and returns what the sink holds as a DataFrame.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import bars as B
+from tickwise.operators import forest as M
 from tickwise.operators import indicators as I
 from tickwise.operators import synthetic as G
+from tickwise.plans import model_jobs
 from tickwise.session import new_work_dir
 from tickwise.sources import messages as MSG
 from tickwise.sources import topics as TP
@@ -189,3 +192,27 @@ def publish_synthetic_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     symbols = read_bars(spark, tables_dir).select("stock_symbol").distinct()
     TP.write_topic(MSG.encode_ticks(G.synthetic_bars(symbols)), topic)
     return TP.read_written(spark, topic)
+
+
+def current_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of each symbol's newest published forecast, kept by a stream over the prediction topic."""
+    work = new_work_dir(spark, "current")
+    name = f"current_forecasts_{uuid.uuid4().hex}"
+    SC.drain(SC.keep_current_forecasts(spark, _predictions_topic(tables_dir), name, os.path.join(work, "table"),
+                                       os.path.join(work, "ck"), available_now=True, min_partitions=_cores(spark)))
+    return spark.table(name)
+
+
+def train_and_serve(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train on the bars, save the forest at ``model_path``, and score the tick stream with what is saved there.
+
+    Returns the service's archive: a prediction with its message's position for each valid tick.
+    """
+    work = new_work_dir(spark, "train-and-serve")
+    model_path, archive = model_path or os.path.join(work, "model"), os.path.join(work, "archive")
+    model_jobs.train_and_evaluate(spark, tables_dir, model_path)
+    SC.drain(SC.score_to_topic_and_table(
+        spark, _ticks(tables_dir), M.read_saved_forest(spark, model_path), TP.Topic("files", os.path.join(work, "predictions")),
+        archive, os.path.join(work, "ck"), TP.EARLIEST, available_now=True, min_partitions=_cores(spark),
+        keep=["msg_partition", "msg_offset"]))
+    return SC.read_batch_table(spark, archive, "msg_partition INT, msg_offset BIGINT, " + PREDICTION_COLUMNS)

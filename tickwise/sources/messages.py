@@ -20,6 +20,7 @@ UNREADABLE = "unreadable"
 MISSING_FIELD = "missing_field"
 BAD_TYPE = "bad_type"
 NOT_FINITE = "not_finite"
+STATED_TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?$"
 REASONS = [UNREADABLE, MISSING_FIELD, BAD_TYPE, NOT_FINITE]
 
 
@@ -147,6 +148,11 @@ def decode_predictions(messages: DataFrame, value_col: str = "msg_value") -> Dat
     return decode_json_fields(messages, value_col, PREDICTION_TEXT_FIELDS, PREDICTION_NUMBER_FIELDS)
 
 
+def stated_time(text: Column) -> Column:
+    """The time that a message's timestamp text states; null if it states none."""
+    return F.when(text.rlike(STATED_TIME), text.try_cast("timestamp_ntz"))
+
+
 def _json_number(c: Column) -> Column:
     """A double as JSON wants it: null when NaN or infinite."""
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)

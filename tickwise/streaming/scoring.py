@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwise.functions.numeric import is_finite
 from tickwise.operators import forest as M
 from tickwise.sources import messages as MSG
 from tickwise.sources import topics as TP
@@ -167,15 +168,17 @@ def published_models(spark: SparkSession, path: str) -> Callable[[], DataFrame]:
 
 def score_to_topic_and_table(spark: SparkSession, source: TP.Topic, forest: DataFrame, sink: TP.Topic, table: str,
                              checkpoint: str, starting: str | dict = TP.LATEST, version: str | None = None,
-                             available_now: bool = False, max_per_trigger: int | None = None, min_partitions: int | None = None) -> StreamingQuery:
+                             available_now: bool = False, max_per_trigger: int | None = None, min_partitions: int | None = None,
+                             keep: list[str] | None = None) -> StreamingQuery:
     """Score each micro-batch once and write it to the prediction topic and an archive table.
 
+    ``keep`` names message columns that the archive holds beside the prediction.
     If either write fails, the batch fails and is replayed, so it commits only when both
     sinks hold it. A replay replaces its rows in the table and in a file topic; a Kafka topic
     may then hold them twice.
     """
     stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions, checkpoint)
-    preds = score_stream(stream, forest, version)
+    preds = score_stream(stream, forest, version, keep)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -266,6 +269,34 @@ def append_predictions(spark: SparkSession, source: TP.Topic, table: str, checkp
     return _start(writer, checkpoint, available_now)
 
 
+def keep_current_forecasts(spark: SparkSession, source: TP.Topic, name: str, path: str, checkpoint: str,
+                           starting: str | dict = TP.EARLIEST, available_now: bool = False,
+                           max_per_trigger: int | None = None, min_partitions: int | None = None) -> StreamingQuery:
+    """Keep the catalog table ``name`` at each symbol's newest published forecast.
+
+    The forecast with the latest stated time wins, whenever it arrives; of equal times, the
+    last to arrive. Messages without a time, symbol or finite forecast are left out. The newest
+    forecasts are the stream's state, one row per symbol, so a replayed or late batch changes
+    nothing. Batches write to two folders under ``path`` in turn and then point the table to
+    the new one, so readers never see a half-written table and have a batch's time to finish.
+    """
+    fields = "stock_symbol STRING, timestamp TIMESTAMP_NTZ, predicted_price DOUBLE, actual_price DOUBLE, msg_ts TIMESTAMP_NTZ"
+    folder = lambda batch_id: f"{path.rstrip('/')}/{batch_id % 2}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({fields}) USING parquet LOCATION '{folder(0)}'")
+    stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions, checkpoint)
+    timed = MSG.decode_predictions(stream).withColumn("time", MSG.stated_time(F.col("timestamp"))).filter(
+        F.col("time").isNotNull() & F.col("stock_symbol").isNotNull() & is_finite(F.col("predicted_price")))
+    newest = F.max(F.struct("time", "msg_ts", "msg_partition", "msg_offset", "predicted_price", "actual_price"))
+    current = timed.groupBy("stock_symbol").agg(newest.alias("f")).select(
+        "stock_symbol", F.col("f.time").alias("timestamp"), "f.predicted_price", "f.actual_price", "f.msg_ts")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(folder(batch_id))
+        batch.sparkSession.sql(f"ALTER TABLE {name} SET LOCATION '{folder(batch_id)}'")
+
+    return _start(current.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, available_now)
+
+
 def consume_predictions(spark: SparkSession, source: TP.Topic, path: str, checkpoint: str,
                         available_now: bool = True, min_partitions: int | None = None) -> StreamingQuery:
     """The consumer: decode the prediction topic from the earliest offset into a Parquet folder.
