@@ -163,21 +163,34 @@ def compound_prices(bars: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, start: flo
     With ``log_return`` naming a column, that column is compounded; otherwise the log
     return ln(close / previous close) is derived (null when either close is 0 or below)
     and added as ``log_return``. price_index = start * exp(r_2 + ... + r_n); a null adds
-    nothing and row 1 is exactly ``start``. The running sum uses per-bucket totals, so a
-    long series is not summed in one task.
+    nothing and row 1 is exactly ``start``.
+
+    Steps are summed inside time chunks, and a table of keys x chunks carries the sums and the
+    last price over to the next chunk, so the bars are shuffled once and no task sums a whole series.
     """
-    framed = frame(bars, SeriesSpec(spec.symbol, spec.order, spec.price, 1, 1, 1, spec.layout, spec.distinct), 0)
-    w = S.window(spec.symbol)
-    price = F.col(spec.price)
-    if log_return is None:
-        prev = F.lag(price, 1).over(w)
-        r = F.when((F.col(S.RN) > 1) & (price > 0) & (prev > 0), F.log(price / prev))
-        framed = framed.withColumn("log_return", r)
-        log_return = "log_return"
-    step = F.when(F.col(S.RN) > 1, F.col(log_return))
-    summed = S.running_sum(framed, spec.symbol, step, "_logsum")
-    out = summed.withColumn("price_index", F.lit(float(start)) * F.exp(F.col("_logsum"))).drop("_logsum")
-    return S.unframe(out)
+    key = spec.symbol
+    order = F.struct(*spec.order) if len(spec.order) > 1 else F.col(spec.order[0])
+    w, chunks_of_key = Window.partitionBy(key, S.CHUNK).orderBy(*spec.order), Window.partitionBy(key).orderBy(S.CHUNK)
+    upto = (Window.unboundedPreceding, 0)
+    given = F.col(log_return or spec.price)
+
+    def step(now, before, at):
+        """The log return of a row that is the ``at``-th of its window; null for the first."""
+        return F.when(at > 1, now) if log_return else F.when((now > 0) & (before > 0), F.log(now / before))
+
+    local = S.by_chunk(bars, key, spec.order[0], spec.layout, spec.distinct).withColumn("_at", F.row_number().over(w))
+    local = local.withColumn("_step", step(given, F.lag(given).over(w), F.col("_at")))
+    chunks = local.groupBy(key, S.CHUNK).agg(
+        F.coalesce(F.sum("_step"), F.lit(0.0)).alias("_total"), F.min_by(given, order).alias("_first"), F.max_by(given, order).alias("_last"))
+    entry = step(F.col("_first"), F.lag("_last").over(chunks_of_key), F.row_number().over(chunks_of_key))
+    chunks = chunks.withColumn("_entry", entry).withColumn("_gain", F.col("_total") + F.coalesce("_entry", F.lit(0.0)))
+    before = F.sum("_gain").over(chunks_of_key.rowsBetween(*upto)) - F.col("_total")
+    summed = local.withColumn("_sum", F.coalesce(F.sum("_step").over(w.rowsBetween(*upto)), F.lit(0.0)))
+    joined = S.join_on_key(summed, chunks.select(key, S.CHUNK, "_entry", before.alias("_before")), key, S.CHUNK)
+    if not log_return:
+        joined = joined.withColumn("log_return", F.when(F.col("_at") == 1, F.col("_entry")).otherwise(F.col("_step")))
+    index = F.lit(float(start)) * F.exp(F.col("_before") + F.col("_sum"))
+    return joined.withColumn("price_index", index).select(*bars.columns, *([] if log_return else ["log_return"]), "price_index")
 
 
 __all__ = [

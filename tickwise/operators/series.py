@@ -14,8 +14,8 @@ A window ``partitionBy(key, _bucket).orderBy(_rn)`` then sees every row with all
 neighbours it needs, and each task holds at most ``bucket_rows + lookback + lookahead``
 rows. Halo rows are dropped with :func:`unframe` once the window columns exist.
 
-Quantities that run over a whole series (running sums, first value) are built from
-per-bucket totals and a prefix over buckets (:func:`running_sum`).
+Quantities that run over a whole series, such as running sums, are built inside chunks or
+buckets and carried on by a table with one row for each of them.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ RN = "_rn"
 N = "_n"
 BUCKET = "_bucket"
 HALO = "_halo"
+CHUNK = "_chunk"
 HELPERS = [RN, N, BUCKET, HALO]
 
 
@@ -57,29 +58,35 @@ def _chunk_expr(order_col: str, layout: SeriesLayout) -> Column:
     return F.coalesce(F.date_trunc(layout.chunk, F.col(order_col)), F.lit(0).cast("timestamp"))
 
 
-def _join_on_key(left: DataFrame, right: DataFrame, key: str, other: str, how: str = "inner") -> DataFrame:
+def join_on_key(left: DataFrame, right: DataFrame, key: str, other: str, how: str = "inner") -> DataFrame:
     """Join on (key, other) (neither is null), keeping the left's columns plus the right's new ones."""
     r = right.withColumnRenamed(key, "_rkey").withColumnRenamed(other, "_rother")
     cond = (left[key] == r["_rkey"]) & (left[other] == r["_rother"])
     return left.join(r, cond, how).drop("_rkey", "_rother")
 
 
+def by_chunk(df: DataFrame, key: str, order: str, layout: SeriesLayout = DEFAULT_LAYOUT, distinct: bool = False) -> DataFrame:
+    """``df`` partitioned by ``key`` and ``_chunk``, the coarse chunk of its order column. A null key raises.
+
+    With ``distinct``, rows identical in every column are kept once, inside the same
+    partitioning, so deduplication costs no shuffle of its own.
+    """
+    named = F.coalesce(F.col(key), F.raise_error(F.lit(f"null {key} in a series")).cast("string"), F.lit(""))
+    local = df.withColumns({key: named, CHUNK: _chunk_expr(order, layout)}).repartition(key, CHUNK)
+    return local.dropDuplicates() if distinct else local
+
+
 def number_series(df: DataFrame, key: str, order: list[str], layout: SeriesLayout = DEFAULT_LAYOUT,
                   distinct: bool = False) -> DataFrame:
     """Add ``_rn`` (1-based position in the key's series by ``order``) and ``_n`` (series length).
 
-    ``order`` must be a total order within a key, and a null key raises. Ranking happens per (key, chunk);
+    ``order`` must be a total order within a key. Ranking happens per (key, chunk);
     chunk counts are aggregated and prefixed per key (a table of keys x chunks), then
-    joined back, so the plan never gathers a series in one task. With ``distinct``,
-    rows identical in every column are first kept once, inside the same (key, chunk)
-    partitioning, so deduplication costs no shuffle of its own.
+    joined back, so the plan never gathers a series in one task. ``distinct`` is that of
+    :func:`by_chunk`.
     """
-    chunk = "_chunk"
-    named = F.coalesce(F.col(key), F.raise_error(F.lit(f"null {key} in a series")).cast("string"), F.lit(""))
-    local = df.withColumns({key: named, chunk: _chunk_expr(order[0], layout)}).repartition(key, chunk)
-    if distinct:
-        local = local.dropDuplicates()
-    local = local.withColumn("_local_rn", F.row_number().over(Window.partitionBy(key, chunk).orderBy(*order)))
+    chunk = CHUNK
+    local = by_chunk(df, key, order[0], layout, distinct).withColumn("_local_rn", F.row_number().over(Window.partitionBy(key, chunk).orderBy(*order)))
     counts = local.groupBy(key, chunk).agg(F.count(F.lit(1)).alias("_cnt"))
     by_key = Window.partitionBy(key).orderBy(chunk)
     offsets = counts.select(
@@ -89,7 +96,7 @@ def number_series(df: DataFrame, key: str, order: list[str], layout: SeriesLayou
         F.sum("_cnt").over(Window.partitionBy(key)).alias(N),
     )
     return (
-        _join_on_key(local, offsets, key, chunk)
+        join_on_key(local, offsets, key, chunk)
         .withColumn(RN, (F.col("_before") + F.col("_local_rn")).cast("long"))
         .withColumn(N, F.col(N).cast("long"))
         .drop(chunk, "_local_rn", "_before")
@@ -139,16 +146,15 @@ def with_next_event(rows: DataFrame, events: DataFrame, key: str, time: str, val
     empty = F.lit(None).cast(events.schema[value].dataType)
     both = rows.withColumns({value: empty, "_event": F.lit(False)}).unionByName(
         events.select(key, time, value, F.lit(True).alias("_event")), allowMissingColumns=True)
-    named = F.coalesce(F.col(key), F.raise_error(F.lit(f"null {key} in a series")).cast("string"), F.lit(""))
-    both = both.withColumns({key: named, "_chunk": _chunk_expr(time, layout)}).repartition(key, "_chunk")
+    both = by_chunk(both, key, time, layout)
     # Latest first, so that what follows a row in time precedes it here; events at the row's own time come after it.
-    latest_first = Window.partitionBy(key, "_chunk").orderBy(F.desc(time), "_event")
+    latest_first = Window.partitionBy(key, CHUNK).orderBy(F.desc(time), "_event")
     earlier_rows = (Window.unboundedPreceding, -1)
     near = both.withColumn("_near", F.last(value, ignorenulls=True).over(latest_first.rowsBetween(*earlier_rows)))
-    firsts = both.groupBy(key, "_chunk").agg(F.min_by(value, F.when(F.col("_event"), F.col(time))).alias("_first"))
-    by_chunk = Window.partitionBy(key).orderBy(F.desc("_chunk")).rowsBetween(*earlier_rows)
-    later = firsts.select(key, "_chunk", F.last("_first", ignorenulls=True).over(by_chunk).alias("_later"))
-    joined = _join_on_key(near.filter(~F.col("_event")), later, key, "_chunk")
+    firsts = both.groupBy(key, CHUNK).agg(F.min_by(value, F.when(F.col("_event"), F.col(time))).alias("_first"))
+    by_chunk = Window.partitionBy(key).orderBy(F.desc(CHUNK)).rowsBetween(*earlier_rows)
+    later = firsts.select(key, CHUNK, F.last("_first", ignorenulls=True).over(by_chunk).alias("_later"))
+    joined = join_on_key(near.filter(~F.col("_event")), later, key, CHUNK)
     return joined.withColumn(value, F.coalesce("_near", "_later")).select(*rows.columns, value)
 
 
@@ -182,7 +188,7 @@ def running_sum(framed: DataFrame, key: str, value: Column, name: str) -> DataFr
         ).alias("_prior"),
     )
     return (
-        _join_on_key(inner, prefix, key, BUCKET, "left")
+        join_on_key(inner, prefix, key, BUCKET, "left")
         .withColumn(name, F.when(~F.col(HALO), F.coalesce(F.col("_prior"), F.lit(0.0)) + F.coalesce(F.col("_cum"), F.lit(0.0))))
         .drop("_v", "_cum", "_prior")
     )

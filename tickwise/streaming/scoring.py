@@ -279,6 +279,7 @@ def keep_current_forecasts(spark: SparkSession, source: TP.Topic, name: str, pat
     forecasts are the stream's state, one row per symbol, so a replayed or late batch changes
     nothing. Batches write to two folders under ``path`` in turn and then point the table to
     the new one, so readers never see a half-written table and have a batch's time to finish.
+    Other sessions that have read the table before see the change after ``REFRESH TABLE``.
     """
     fields = "stock_symbol STRING, timestamp TIMESTAMP_NTZ, predicted_price DOUBLE, actual_price DOUBLE, msg_ts TIMESTAMP_NTZ"
     folder = lambda batch_id: f"{path.rstrip('/')}/{batch_id % 2}"
@@ -292,7 +293,7 @@ def keep_current_forecasts(spark: SparkSession, source: TP.Topic, name: str, pat
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(folder(batch_id))
-        batch.sparkSession.sql(f"ALTER TABLE {name} SET LOCATION '{folder(batch_id)}'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder(batch_id)}'")
 
     return _start(current.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, available_now)
 
