@@ -4,7 +4,7 @@ The items form a BM25 inverted index. Every passage of every document is a query
 items that score above a threshold are retrieved with block-max WAND: postings lie in blocks
 of items with the highest impact of each, and a block whose summed impacts stay below the
 threshold is skipped. What is retrieved counts once the passage also holds the item's question
-and answer in its own words.
+and answer in its own words, or nearly the whole item with a few words changed.
 
 Impacts are shares of the item's best possible score, so one threshold serves short and long
 items alike.
@@ -38,6 +38,18 @@ def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     return words_of(" ".join(sentences[:-1] or sentences)), words_of(sentences[-1]) if len(sentences) > 1 else []
 
 
+def changes(part: list[bytes], words: list[bytes]) -> int:
+    """The fewest words to replace, add or drop until ``part`` stands somewhere in ``words``."""
+    numbers = {word: i for i, word in enumerate(part)}
+    text, places = np.array([numbers.get(word, -1) for word in words], np.int64), np.arange(len(words) + 1)
+    row = np.zeros(len(words) + 1, np.int64)
+    for word in part:
+        longer = row + 1
+        longer[1:] = np.minimum(longer[1:], row[:-1] + (text != numbers[word]))
+        row = np.minimum.accumulate(longer - places) + places
+    return int(row.min())
+
+
 class ItemIndex:
     """BM25 impacts of the items' words, by blocks of items.
 
@@ -102,6 +114,24 @@ class ItemIndex:
                     if score >= self.threshold:
                         yield start, number, score
 
+    def contained(self, item: tuple, around: list[bytes], least: float) -> tuple[float, float] | None:
+        """Shares of the question and of the answer that ``around`` holds; None if it lacks the item.
+
+        Either both parts have enough of their shingles, wherever they stand, or the whole item
+        has. A short part loses most shingles to one changed word, so in the second case its
+        words are compared: one may always differ, and more in a longer part.
+        """
+        _, words, *parts = item
+        shares = [self.overlap(part, around) for part in parts]
+        if min(shares) < least:
+            if self.overlap(words, around) < least:
+                return None
+            changed = [changes(part, around) for part in parts]
+            if any(n > max(1, (1 - least) * len(part)) for n, part in zip(changed, parts)):
+                return None
+            shares = [1 - n / max(1, len(part)) for n, part in zip(changed, parts)]
+        return shares[0], shares[1]
+
     def overlap(self, wanted: list[bytes], words: list[bytes]) -> float:
         """Share of the wanted words' shingles that occur in ``words``; 1 if nothing is wanted."""
         size = min(self.shingle, len(wanted))
@@ -112,12 +142,12 @@ class ItemIndex:
         """``(item id, score, question overlap, answer overlap)`` of the items that a text contains."""
         words, found = words_of(text), {}
         for start, number, score in self.search(words) if self.items else ():
-            item, _, question, answer = self.items[number]
+            item = self.items[number][0]
             if item in found and found[item][1] >= score:
                 continue
             around = words[max(0, start - self.passage // 4) : start + self.passage + self.passage // 4]
-            overlaps = self.overlap(question, around), self.overlap(answer, around)
-            if min(overlaps) >= least:
+            overlaps = self.contained(self.items[number], around, least)
+            if overlaps:
                 found[item] = (item, score, *overlaps)
         return list(found.values())
 
