@@ -7,12 +7,14 @@ threshold is skipped. What is retrieved counts once the passage also holds the i
 and answer in its own words, or nearly the whole item with a few words changed.
 
 Impacts are shares of the item's best possible score, so one threshold serves short and long
-items alike.
+items alike. Items of a few words have no shingles to compare; they count where their exact
+words stand in a row.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -26,15 +28,23 @@ SMALLEST_BLOCK, MOST_BLOCKS = 4, 256
 RARE = 0.02
 SEPARATORS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese put no blanks between words.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+WIDE_MARKS = re.compile("[\u3000-\u3004\u3008-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+SENTENCE_END = re.compile("[.?!\n\u3002\uff0e\uff1f\uff01\uff61]")
+
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-case words; ASCII punctuation parts them."""
-    return (text or "").lower().encode("utf-8", "surrogatepass").translate(SEPARATORS).split()
+    """Lower-case words; ASCII punctuation parts them. In scripts without blanks, each character is a word."""
+    text = text or ""
+    if not text.isascii() and (UNSPACED.search(text) or WIDE_MARKS.search(text)):
+        text = UNSPACED.sub(r" \g<0> ", WIDE_MARKS.sub(" ", text))
+    return text.lower().encode("utf-8", "surrogatepass").translate(SEPARATORS).split()
 
 
 def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     """An item's last sentence is its answer and the rest its question; a single sentence is all question."""
-    sentences = [s for s in text.replace("?", ".").replace("!", ".").replace("\n", ".").split(".") if words_of(s)]
+    sentences = [s for s in SENTENCE_END.split(text) if words_of(s)]
     return words_of(" ".join(sentences[:-1] or sentences)), words_of(sentences[-1]) if len(sentences) > 1 else []
 
 
@@ -53,11 +63,17 @@ def changes(part: list[bytes], words: list[bytes]) -> int:
 class ItemIndex:
     """BM25 impacts of the items' words, by blocks of items.
 
-    Items of fewer than ``shingle`` words can't be told from ordinary text and are left out.
+    Items of fewer than ``shingle`` words are kept apart, by their exact words.
     """
 
     def __init__(self, items: list[tuple[int, str]], threshold: float, shingle: int):
         self.items = [(i, words_of(text), *question_and_answer(text)) for i, text in items]
+        self.short: dict[tuple[bytes, ...], list[int]] = defaultdict(list)
+        self.lengths: dict[bytes, set[int]] = defaultdict(set)
+        for item, words, *_ in self.items:
+            if 0 < len(words) < shingle:
+                self.short[tuple(words)].append(item)
+                self.lengths[words[0]].add(len(words))
         self.items = [item for item in self.items if len(item[1]) >= shingle]
         self.threshold, self.shingle = threshold, shingle
         count, spread = len(self.items), Counter(w for _, words, _, _ in self.items for w in set(words))
@@ -114,6 +130,12 @@ class ItemIndex:
                     if score >= self.threshold:
                         yield start, number, score
 
+    def exact(self, words: list[bytes]) -> set[int]:
+        """The short items whose words stand in a row in ``words``."""
+        starts = [i for i, word in enumerate(words) if word in self.lengths] if self.short else []
+        runs = {tuple(words[i : i + length]) for i in starts for length in self.lengths[words[i]]}
+        return {item for run in runs & self.short.keys() for item in self.short[run]}
+
     def contained(self, item: tuple, around: list[bytes], least: float) -> tuple[float, float] | None:
         """Shares of the question and of the answer that ``around`` holds; None if it lacks the item.
 
@@ -140,7 +162,8 @@ class ItemIndex:
 
     def leaks(self, text: str | None, least: float) -> list[tuple[int, float, float, float]]:
         """``(item id, score, question overlap, answer overlap)`` of the items that a text contains."""
-        words, found = words_of(text), {}
+        words = words_of(text)
+        found = {item: (item, 1.0, 1.0, 1.0) for item in self.exact(words)}
         for start, number, score in self.search(words) if self.items else ():
             item = self.items[number][0]
             if item in found and found[item][1] >= score:
@@ -158,7 +181,8 @@ def benchmark_leaks(
 ) -> DataFrame:
     """``key, item_id, score, question_overlap, answer_overlap`` for each item that a document contains.
 
-    Null, empty and wordless texts contain nothing, and such items are in nothing. Repeated
+    Null, empty and wordless texts contain nothing, and such items are in nothing. An item of
+    one common word is in every document that has the word. Repeated
     rows are reported as often as they occur. An index covers at most about ``index_bytes`` of
     items; a larger benchmark is dealt over several, and each of them reads the documents.
     """
