@@ -25,9 +25,10 @@ ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1
 DATE = r"(?<!\w)\d{4}-\d\d-\d\d(?!\w)"
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\w)"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
+#: Digits in one run, or in the groups that cards have, with one separator.
+CARD = r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}([ -])\d{6}\2\d{4,5}|\d{6}[ -]\d{13}"
 SECRET = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<![A-Za-z])(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?[A-Za-z0-9_./+-]{6,}+"
-KINDS = {"email": EMAIL, "address": ADDRESS, "date": DATE, "social": SOCIAL, "phone": PHONE, "card": CARD, "secret": SECRET}
+KINDS = {"email": EMAIL, "address": ADDRESS, "date": DATE, "social": SOCIAL, "phone": PHONE, "secret": SECRET}
 ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
 
 #: The calendar repeats after 400 years, which have 189 * 773 days.
@@ -93,12 +94,23 @@ def check_sum(digits: Column) -> Column:
     return F.aggregate(worth, F.lit(0), lambda total, w: total + w - F.when(w > 9, 9).otherwise(0)) % 10
 
 
+def valid_cards(text: Column) -> Column:
+    """The card numbers in a text, as written.
+
+    Numbers beside a card can look like a part of it, so groups are tried from every place
+    where one starts, and the check digit decides. Of 19 digits in groups, the last three may
+    be a number of their own.
+    """
+    seen = F.regexp_extract_all(text, F.lit(rf"(?<![\w-])(?=({CARD.replace(r'\2', r'\3').replace(r'\1', r'\2')})(?![\w-]))"), 1)
+    tried = F.flatten(F.transform(seen, lambda c: F.array(F.substring(c, 1, 19), c)))
+    return F.array_distinct(F.filter(tried, lambda c: check_sum(F.regexp_replace(c, "[^0-9]", "")) == 0))
+
+
 def _card(value: Column, key: str) -> Column:
-    """Permute all digits but the last, which becomes the check digit; null if the number is not valid."""
-    digits = F.regexp_replace(value, "[^0-9]", "")
+    """Permute all digits but the last, which becomes the check digit."""
     moved = _characters(F.substring(value, F.lit(1), F.length(value) - 1), key, "card")
     check = lambda m: F.concat(m, ((10 - check_sum(F.concat(F.regexp_replace(m, "[^0-9]", ""), F.lit("0")))) % 10).cast("string"))
-    return F.when(check_sum(digits) == 0, F.transform(F.array(moved), check)[0])
+    return F.transform(F.array(moved), check)[0]
 
 
 def _after(value: Column, lead: str, kind: str, key: str) -> Column:
@@ -108,7 +120,7 @@ def _after(value: Column, lead: str, kind: str, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of a value found by ``ANY``; itself if it fails its check."""
+    """The pseudonym of a value found by ``ANY`` or ``valid_cards``; itself if it fails its check."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     return F.coalesce(
@@ -125,9 +137,14 @@ def pseudonym(value: Column, key: str) -> Column:
 
 def pseudonymized(text: Column, key: str) -> Column:
     """A text with all personal data replaced by pseudonyms; null stays null."""
-    found = F.regexp_extract_all(text, F.lit(ANY), 0)
-    joined = F.zip_with(F.split(text, ANY, -1), F.transform(found, lambda v: pseudonym(v, key)), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    return F.when(text.rlike(ANY), F.array_join(joined, "")).otherwise(text)
+
+    def replaced(pattern: Column) -> Column:
+        found = F.transform(F.regexp_extract_all(text, pattern, 0), lambda v: pseudonym(v, key))
+        joined = F.zip_with(F.split(text, pattern, -1), found, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+        return F.when(F.regexp_like(text, pattern), F.array_join(joined, "")).otherwise(text)
+
+    either = lambda cards: F.when(F.size(cards) > 0, F.concat(F.lit(r"(?<![\w-])(?:"), F.array_join(cards, "|"), F.lit(rf")(?![\w-])|{ANY}"))).otherwise(ANY)
+    return F.transform(F.transform(F.array(valid_cards(text)), either), replaced)[0]
 
 
 def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
