@@ -22,9 +22,17 @@ LOWER, UPPER, DIGIT = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
-DATE = r"(?<!\w)\d{4}-\d\d-\d\d(?!\w)"
+DATE = r"(?<!\w)\d{4}-\d\d-\d\d(?!\w)|(?<!\w)(?<!\d[./-])\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/|-\d{1,2}-)\d{4}(?!\w|[./-]\d)"
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\w)"
+#: With a country code, or grouped as in the USA, France, Germany and Britain, or Spain.
+PHONE = "|".join([
+    r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    r"(?<!\w)\+33(?: ?\(0\))?[ .-]?[1-9](?:[ .-]?\d\d){4}(?!\w)",
+    r"(?<!\w)\+\d{1,3}(?: ?\(\d{1,5}\))?(?:[ .-]?\d{2,4}){3,5}(?!\w)",
+    r"(?<![\w+])(?<!\d[.,/-])(?:0[1-9]\d{8,9}|0[1-9](?:[ .-]\d\d){4})(?!\w|[.,/-]\d)",
+    r"(?<![\w+])(?<!\d[.,/-])(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}[ /-])(?:\d{5,8}|\d{3,4}[ -]\d{3,5}|\d\d(?:[ -]\d\d){2,3})(?:-\d{1,4})?(?!\w|[.,/-]\d)",
+    r"(?<![\w+])(?<!\d[.,/-])(?:[6-9]\d\d(?:(?:[ -]\d{3}){2}|(?:[ -]\d\d){3})|[89]\d[ -]\d{3}(?:[ -]\d\d){2})(?!\w|[.,/-]\d)",
+])
 #: Digits in one run, or in the groups that cards have, with one separator.
 CARD = r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}([ -])\d{6}\2\d{4,5}|\d{6}[ -]\d{13}"
 SECRET = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<![A-Za-z])(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?[A-Za-z0-9_./+-]{6,}+"
@@ -79,13 +87,36 @@ def _octets(value: Column, key: str) -> Column:
 
 
 def _day(value: Column, key: str) -> Column:
-    """Another day of the same 400 years; null if the date does not exist."""
-    start = F.lit(ERA_START).cast("date")
-    days = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), start)
-    within = F.pmod(days, F.lit(ERA_DAYS))
-    moved = permuted(F.array(_symbol(F.floor(within / ERA_RADIX), ERA_DAYS // ERA_RADIX), _symbol(within % ERA_RADIX, ERA_RADIX)), key, "date")
-    day = F.transform(F.array(moved), lambda m: m[0]["v"] * ERA_RADIX + m[1]["v"])[0]
-    return F.date_format(F.date_add(start, (days - within + day).cast("int")), "yyyy-MM-dd")
+    """Another day of the same 400 years, written in the same form; null if the date does not exist.
+
+    A date that can be read both ways is read day first. Days up to the 12th and later ones are
+    permuted among themselves, so that no day-first pseudonym equals a month-first one.
+    """
+    start, parts = F.lit(ERA_START).cast("date"), F.split(value, "[./-]")
+    year_first, day_first = F.length(parts[0]) == 4, parts[1].cast("int") <= 12
+    ordered = F.when(year_first, value).when(day_first, F.concat_ws("-", parts[2], parts[1], parts[0])).otherwise(F.concat_ws("-", parts[2], parts[0], parts[1]))
+    date = lambda days: F.date_add(start, days.cast("int"))
+    late = lambda days: F.dayofmonth(date(days)) > 12
+
+    def moved(within: Column) -> Column:
+        symbols = permuted(F.array(_symbol(F.floor(within / ERA_RADIX), ERA_DAYS // ERA_RADIX), _symbol(within % ERA_RADIX, ERA_RADIX)), key, "date")
+        return F.transform(F.array(symbols), lambda m: m[0]["v"] * ERA_RADIX + m[1]["v"])[0]
+
+    def other(days: Column) -> Column:
+        """Permute until the day is on the same side of the 12th; 64 times miss it less than once in 10^13."""
+        within = F.pmod(days, F.lit(ERA_DAYS)).cast("long")
+        step = lambda at, _: F.when(late(at) == late(within), at).otherwise(moved(at))
+        return date(days - within + F.aggregate(F.sequence(F.lit(1), F.lit(64)), moved(within), step))
+
+    def written(day: Column) -> Column:
+        padded = lambda number, like: F.lpad(number.cast("string"), F.greatest(F.length(number.cast("string")), F.length(like)), "0")
+        first, second = F.when(day_first, F.dayofmonth(day)).otherwise(F.month(day)), F.when(day_first, F.month(day)).otherwise(F.dayofmonth(day))
+        mark = F.substring(value, F.length(parts[0]) + 1, F.lit(1))
+        year_last = F.concat(padded(first, parts[0]), mark, padded(second, parts[1]), mark, F.date_format(day, "yyyy"))
+        return F.when(year_first, F.date_format(day, "yyyy-MM-dd")).otherwise(year_last)
+
+    days = F.datediff(F.try_to_date(ordered, "yyyy-M-d"), start)
+    return F.transform(F.transform(F.array(days), other), written)[0]
 
 
 def check_sum(digits: Column) -> Column:
