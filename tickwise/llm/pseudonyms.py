@@ -5,7 +5,7 @@ secrets are found by pattern and checked: a card number must satisfy its check d
 must exist. Each is then permuted within its format by a keyed Feistel network: digits stay
 digits, letters letters, and a card or date stays valid. The permutation depends on the key
 and the kind alone, so equal values get equal pseudonyms in all documents, and different ones
-different pseudonyms.
+different pseudonyms. Cards, phone numbers and dates are equal however they are spaced or written.
 
 A value is a list of symbols, each a number below its radix. In every round, the symbols at
 even or at odd places are shifted by a keyed hash of the others.
@@ -35,6 +35,8 @@ PHONE = "|".join([
 ])
 #: Digits in one run, or in the groups that cards have, with one separator.
 CARD = r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}([ -])\d{6}\2\d{4,5}|\d{6}[ -]\d{13}"
+#: What stays of a phone number: its country code, or the zero before an area code.
+PHONE_LEAD = r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?: ?\(0\))?|\(?0)"
 SECRET = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<![A-Za-z])(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?[A-Za-z0-9_./+-]{6,}+"
 KINDS = {"email": EMAIL, "address": ADDRESS, "date": DATE, "social": SOCIAL, "phone": PHONE, "secret": SECRET}
 ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
@@ -81,6 +83,18 @@ def _characters(value: Column, key: str, kind: str) -> Column:
     return F.array_join(F.zip_with(letters, permuted(F.transform(letters, symbol), key, kind), character), "")
 
 
+def _digits(value: Column, key: str, kind: str) -> Column:
+    """The permuted digits of a value as a list, the same however the value is spaced."""
+    digits = F.split(F.regexp_replace(value, "[^0-9]", ""), "")
+    return F.transform(permuted(F.transform(digits, lambda d: _symbol(d, 10)), key, kind), lambda s: s["v"].cast("string"))
+
+
+def _spaced(digits: Column, like: Column) -> Column:
+    """A list of digits with all that stands between and around those of ``like``."""
+    gaps = F.split(like, "[0-9]", -1)
+    return F.concat(gaps[0], F.array_join(F.zip_with(digits, F.slice(gaps, F.lit(2), F.size(gaps) - 1), lambda d, gap: F.concat(d, gap)), ""))
+
+
 def _octets(value: Column, key: str) -> Column:
     moved = permuted(F.transform(F.split(value, r"\."), lambda n: _symbol(n, 256)), key, "address")
     return F.array_join(F.transform(moved, lambda s: s["v"].cast("string")), ".")
@@ -139,9 +153,16 @@ def valid_cards(text: Column) -> Column:
 
 def _card(value: Column, key: str) -> Column:
     """Permute all digits but the last, which becomes the check digit."""
-    moved = _characters(F.substring(value, F.lit(1), F.length(value) - 1), key, "card")
-    check = lambda m: F.concat(m, ((10 - check_sum(F.concat(F.regexp_replace(m, "[^0-9]", ""), F.lit("0")))) % 10).cast("string"))
-    return F.transform(F.array(moved), check)[0]
+    check = lambda d: F.concat(d, F.array(((10 - check_sum(F.concat(F.array_join(d, ""), F.lit("0")))) % 10).cast("string")))
+    moved = _digits(F.substring(value, F.lit(1), F.length(value) - 1), key, "card")
+    return _spaced(F.transform(F.array(moved), check)[0], value)
+
+
+def _phone(value: Column, key: str) -> Column:
+    """Permute what follows the country code or the first zero."""
+    start = F.regexp_extract(value, PHONE_LEAD, 0)
+    rest = F.substring(value, F.length(start) + 1, F.length(value))
+    return F.concat(start, _spaced(_digits(rest, key, "phone"), rest))
 
 
 def _after(value: Column, lead: str, kind: str, key: str) -> Column:
@@ -160,7 +181,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(ADDRESS), _octets(value, key))
         .when(whole(DATE), _day(value, key))
         .when(whole(SOCIAL), _after(value, r"\d", "social", key))
-        .when(whole(PHONE), _after(value, r"\+\d{1,3}(?= |\(|\.|-)", "phone", key))
+        .when(whole(PHONE), _phone(value, key))
         .when(whole(CARD), _card(value, key)),
         value,
     )
