@@ -38,8 +38,8 @@ CARD = r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}([ -])\d{6}\2
 #: What stays of a phone number: its country code, or the zero before an area code.
 PHONE_LEAD = r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?: ?\(0\))?|\(?0)"
 SECRET = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<![A-Za-z])(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?[A-Za-z0-9_./+-]{6,}+"
-KINDS = {"email": EMAIL, "address": ADDRESS, "date": DATE, "social": SOCIAL, "phone": PHONE, "secret": SECRET}
-ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
+#: Most characters start no number, so one look ahead spares them the patterns for numbers.
+ANY = rf"{EMAIL}|(?=[\d+(])(?:{'|'.join([ADDRESS, DATE, SOCIAL, PHONE])})|{SECRET}"
 
 #: The calendar repeats after 400 years, which have 189 * 773 days.
 ERA_START, ERA_DAYS, ERA_RADIX = "1800-01-01", 146097, 773
@@ -146,7 +146,7 @@ def valid_cards(text: Column) -> Column:
     where one starts, and the check digit decides. Of 19 digits in groups, the last three may
     be a number of their own.
     """
-    seen = F.regexp_extract_all(text, F.lit(rf"(?<![\w-])(?=({CARD.replace(r'\2', r'\3').replace(r'\1', r'\2')})(?![\w-]))"), 1)
+    seen = F.regexp_extract_all(text, F.lit(rf"(?=\d)(?<![\w-])(?=({CARD.replace(r'\2', r'\3').replace(r'\1', r'\2')})(?![\w-]))"), 1)
     tried = F.flatten(F.transform(seen, lambda c: F.array(F.substring(c, 1, 19), c)))
     return F.array_distinct(F.filter(tried, lambda c: check_sum(F.regexp_replace(c, "[^0-9]", "")) == 0))
 
@@ -191,9 +191,12 @@ def pseudonymized(text: Column, key: str) -> Column:
     """A text with all personal data replaced by pseudonyms; null stays null."""
 
     def replaced(pattern: Column) -> Column:
-        found = F.transform(F.regexp_extract_all(text, pattern, 0), lambda v: pseudonym(v, key))
-        joined = F.zip_with(F.split(text, pattern, -1), found, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-        return F.when(F.regexp_like(text, pattern), F.array_join(joined, "")).otherwise(text)
+        def joined(found: Column) -> Column:
+            new = F.transform(found, lambda v: pseudonym(v, key))
+            parts = F.zip_with(F.split(text, pattern, -1), new, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+            return F.when(F.size(found) > 0, F.array_join(parts, "")).otherwise(text)
+
+        return F.transform(F.array(F.regexp_extract_all(text, pattern, 0)), joined)[0]
 
     either = lambda cards: F.when(F.size(cards) > 0, F.concat(F.lit(r"(?<![\w-])(?:"), F.array_join(cards, "|"), F.lit(rf")(?![\w-])|{ANY}"))).otherwise(ANY)
     return F.transform(F.transform(F.array(valid_cards(text)), either), replaced)[0]
