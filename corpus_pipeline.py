@@ -16,8 +16,11 @@ from tickwise.session import new_work_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text has a recognizable language."""
-    found = language.language_of(F.col("text"), jobs.learned_languages(docs))
+    """Documents whose text has a recognizable language; without labels to learn from, all that have a letter."""
+    model = jobs.learned_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.language_of(F.col("text"), model)
     return docs.where(found["lang_pred"] != language.UNKNOWN)
 
 
