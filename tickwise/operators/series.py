@@ -152,8 +152,8 @@ def with_next_event(rows: DataFrame, events: DataFrame, key: str, time: str, val
     earlier_rows = (Window.unboundedPreceding, -1)
     near = both.withColumn("_near", F.last(value, ignorenulls=True).over(latest_first.rowsBetween(*earlier_rows)))
     firsts = both.groupBy(key, CHUNK).agg(F.min_by(value, F.when(F.col("_event"), F.col(time))).alias("_first"))
-    by_chunk = Window.partitionBy(key).orderBy(F.desc(CHUNK)).rowsBetween(*earlier_rows)
-    later = firsts.select(key, CHUNK, F.last("_first", ignorenulls=True).over(by_chunk).alias("_later"))
+    by_key = Window.partitionBy(key).orderBy(F.desc(CHUNK)).rowsBetween(*earlier_rows)
+    later = firsts.select(key, CHUNK, F.last("_first", ignorenulls=True).over(by_key).alias("_later"))
     joined = join_on_key(near.filter(~F.col("_event")), later, key, CHUNK)
     return joined.withColumn(value, F.coalesce("_near", "_later")).select(*rows.columns, value)
 
