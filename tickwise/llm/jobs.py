@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate, language, packing, pseudonyms, quality, shards, simhash, token_totals, url_filter, vector_search
+from tickwise.llm import decontaminate, language, middle, packing, pseudonyms, quality, runs, shards, simhash, token_totals, url_filter, vector_search
 from tickwise.llm.storage import stored
 from tickwise.session import new_work_dir
 from tickwise.sources.tables import table_path
@@ -111,3 +111,20 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near-copies that it belongs to."""
     found = simhash.near_copies(read(spark, tables_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def collapsed_documents(docs: DataFrame) -> DataFrame:
+    """Every document's repeated stretches: how many, the longest one, and digests of all of them and of the text without repeats."""
+    found = runs.collapse_runs(docs)
+    longest = F.array_sort("runs", lambda a, b: F.when(a.length != b.length, F.sign(b.length - a.length)).when(
+        a.start != b.start, F.sign(a.start - b.start)).otherwise(F.sign(a.period - b.period)).cast("int"))
+    line = lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))
+    return found.withColumn("longest", F.get(longest, F.lit(0))).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def middle_filled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text, with digests that show it can be restored."""
+    return middle.restored_digests(middle.fill_in_middle(read(spark, tables_dir, "documents")))
