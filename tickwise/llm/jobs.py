@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate, language, middle, packing, pseudonyms, quality, runs, shards, simhash, token_totals, url_filter, vector_search
+from tickwise.llm import decontaminate, jaccard_join, language, middle, packing, pseudonyms, quality, runs, shards, simhash, token_totals, url_filter, vector_search
 from tickwise.llm.storage import stored
 from tickwise.session import new_work_dir
 from tickwise.sources.tables import table_path
@@ -113,6 +113,11 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of shingles and the group of documents that share most of theirs."""
+    return jaccard_join.similar_groups(read(spark, tables_dir, "documents"))
+
+
 def collapsed_documents(docs: DataFrame) -> DataFrame:
     """Every document's repeated stretches: how many, the longest one, and digests of all of them and of the text without repeats."""
     found = runs.collapse_runs(docs)
