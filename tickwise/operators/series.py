@@ -77,13 +77,14 @@ def by_chunk(df: DataFrame, key: str, order: str, layout: SeriesLayout = DEFAULT
 
 
 def number_series(df: DataFrame, key: str, order: list[str], layout: SeriesLayout = DEFAULT_LAYOUT,
-                  distinct: bool = False) -> DataFrame:
+                  distinct: bool = False, earlier: DataFrame | None = None) -> DataFrame:
     """Add ``_rn`` (1-based position in the key's series by ``order``) and ``_n`` (series length).
 
     ``order`` must be a total order within a key. Ranking happens per (key, chunk);
     chunk counts are aggregated and prefixed per key (a table of keys x chunks), then
     joined back, so the plan never gathers a series in one task. ``distinct`` is that of
-    :func:`by_chunk`.
+    :func:`by_chunk`. ``earlier`` has a row ``key, bars`` for each series that goes on in ``df``:
+    its rows so far, from which numbers and lengths go on.
     """
     chunk = CHUNK
     local = by_chunk(df, key, order[0], layout, distinct).withColumn("_local_rn", F.row_number().over(Window.partitionBy(key, chunk).orderBy(*order)))
@@ -95,6 +96,10 @@ def number_series(df: DataFrame, key: str, order: list[str], layout: SeriesLayou
         F.coalesce(F.sum("_cnt").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.sum("_cnt").over(Window.partitionBy(key)).alias(N),
     )
+    if earlier is not None:
+        so_far = F.coalesce("_so_far", F.lit(0))
+        offsets = offsets.join(earlier.select(key, F.col("bars").alias("_so_far")), key, "left").select(
+            key, chunk, (F.col("_before") + so_far).alias("_before"), (F.col(N) + so_far).alias(N))
     return (
         join_on_key(local, offsets, key, chunk)
         .withColumn(RN, (F.col("_before") + F.col("_local_rn")).cast("long"))
