@@ -90,7 +90,7 @@ def test_a_switch_takes_effect_on_time_and_a_new_save_replaces_the_old(spark, tm
         M.save_forest(forest, registry)
     messages(spark, [(tick("A", 0, 1.0), s * 60) for s in (0, 29, 30, 31)]).write.parquet(topic.path)
     table = str(tmp_path / "table")
-    SC.drain(SC.score_with_latest_model(spark, topic, SC.published_models(spark, registry), table, str(tmp_path / "ck"), TP.EARLIEST, True))
+    SC.drain(SC.score_with_latest_model(spark, topic, SC.PublishedModels(spark, registry), table, str(tmp_path / "ck"), TP.EARLIEST, True))
     assert sorted(r.predicted_price for r in spark.read.parquet(table).collect()) == [2, 2, 3, 3]
 
 

@@ -111,7 +111,7 @@ def test_model_version_follows_arrival_time(spark, work):
     for version, _ in M.versions(forest):
         M.save_forest(M.load_forest(forest, version), registry)
     table = os.path.join(work, "out")
-    SC.drain(SC.score_with_latest_model(spark, topic, SC.published_models(spark, registry), table,
+    SC.drain(SC.score_with_latest_model(spark, topic, SC.PublishedModels(spark, registry), table,
                                         os.path.join(work, "ck"), TP.EARLIEST, True, 1))
     got = SC.read_batch_table(spark, table)
     vs = M.versions(forest)

@@ -49,6 +49,25 @@ def labelled_training_table(bars: DataFrame, spec: I.SeriesSpec = I.DEFAULT_SPEC
     return S.unframe(out.select(*cols, *S.HELPERS))
 
 
+def fill_gaps(bars: DataFrame, spec: I.SeriesSpec = I.DEFAULT_SPEC) -> DataFrame:
+    """One bar per minute: clean bars with ``filled`` false, and added ones with ``filled`` true.
+
+    Between two bars of a series that are more than a minute apart, each missing minute gets a bar
+    with the earlier close as all four prices, no volume, and the earlier quotes and sentiment.
+    Nothing is added before a series or after it.
+    """
+    time, price = spec.order[0], F.col(spec.price)
+    framed = I.frame(bars, spec, lookahead=1)
+    pause = (F.lead(time).over(S.window(spec.symbol)) - F.col(time)).cast("interval second").cast("decimal(18, 6)")
+    missing = F.coalesce(F.greatest(F.ceil(pause / 60) - 1, F.lit(0)), F.lit(0)).cast("int")
+    kept = S.unframe(framed.withColumn("_missing", missing).select(*bars.columns, "_missing", *S.HELPERS))
+    rows = kept.withColumn("_minute", F.explode(F.sequence(F.lit(0), "_missing"))).withColumn("filled", F.col("_minute") > 0)
+    added = {c: F.when(F.col("filled"), price).otherwise(F.col(c)) for c in ("open", "high", "low")}
+    added["volume"] = F.when(F.col("filled"), F.lit(0.0)).otherwise(F.col("volume"))
+    added[time] = F.col(time) + F.make_dt_interval(mins=F.col("_minute"))
+    return rows.withColumns(added).select(*bars.columns, "filled")
+
+
 def assemble_features(df: DataFrame, features: list[str] = FEATURES, keep: list[str] | None = None,
                       as_vector: bool = False) -> DataFrame:
     """Rows whose features are all finite, with them packed in model order into ``features``.

@@ -229,6 +229,24 @@ def predict(df: DataFrame, forest: DataFrame, features: list[str] = FEATURES, ve
     return scorer.predict(df, features, version_col, output)
 
 
+def without_features(df: DataFrame, forest: DataFrame, features: list[str] = FEATURES, label: str = "label") -> DataFrame:
+    """For each feature, the forest's error as it is (``mae``) and with that feature held at its mean (``mae_without``).
+
+    All rows of ``df`` are scored in one pass, once as they are and once for each feature; the means,
+    rounded to 8 decimals, come from an aggregate before it. Without rows both errors are null.
+    """
+    scorer = Scorer(forest)
+    means = df.agg(*[F.round(F.avg(c), 8).alias(c) for c in features]).first()
+    scored = scorer.predict(df, features, output="_as_is")
+    for i, name in enumerate(features):
+        held = scored.withColumn("_held", F.lit(means[name]).cast("double"))
+        scored = scorer.predict(held, [("_held" if f == name else f) for f in features], output=f"_without_{i}").drop("_held")
+    error = lambda c: F.avg(F.abs(F.col(label) - F.col(c)))
+    rows = [F.struct(F.lit(f).alias("feature"), F.col("mae"), F.col(f"e{i}").alias("mae_without")) for i, f in enumerate(features)]
+    errors = scored.agg(error("_as_is").alias("mae"), *[error(f"_without_{i}").alias(f"e{i}") for i in range(len(features))])
+    return errors.select(F.inline(F.array(*rows)))
+
+
 # ---------------------------------------------------------------------------
 # Fitting
 

@@ -80,6 +80,11 @@ def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.chronological_split(_usable(spark, tables_dir), SPEC).select(*KEY, "is_train")
 
 
+def fill_bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every series with one bar per minute, as the indicators count bars and not minutes."""
+    return D.fill_gaps(_usable(spark, tables_dir), SPEC).select(*BAR_COLUMNS, "filled")
+
+
 def labelled_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features, label, split and usable flag for every clean bar."""
     return D.labelled_training_table(_usable(spark, tables_dir), SPEC).select(

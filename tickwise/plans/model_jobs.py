@@ -48,6 +48,11 @@ def relative_mae(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.relative_mae(holdout_predictions(spark, tables_dir))
 
 
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the latest forest's holdout error changes when one feature carries no information."""
+    return M.without_features(_holdout(spark, tables_dir), read_forest(spark, tables_dir))
+
+
 def holdout_error_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol: holdout rows, mae and relative mae of the latest forest."""
     errs = E.forecast_errors(holdout_predictions(spark, tables_dir), by=["stock_symbol"])

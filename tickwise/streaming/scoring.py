@@ -11,9 +11,12 @@ missing model, raises and fails the batch, which is then replayed on restart.
 
 from __future__ import annotations
 
+import signal
+import time
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,15 +43,34 @@ def score_stream(messages: DataFrame, forest: DataFrame, version: str | None = N
     return MSG.prediction_records(scored, keep=keep)
 
 
-def write_batch_table(df: DataFrame, path: str, batch_id: int) -> None:
+@dataclass(frozen=True)
+class CatalogTable:
+    """A table of the session's catalog (``schema.name``), usable wherever a job takes a table's path.
+
+    It is made by the first batch, as Parquet partitioned by ``batch_id``, unless it exists.
+    """
+
+    name: str
+
+
+def write_batch_table(df: DataFrame, path: str | CatalogTable, batch_id: int) -> None:
     """Write one micro-batch into ``path`` under its own batch partition, replacing a replay."""
+    if isinstance(path, CatalogTable):
+        spark, fields = df.sparkSession, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {path.name} ({fields}, {BATCH_ID} BIGINT) USING parquet PARTITIONED BY ({BATCH_ID})")
+        columns = [c for c in spark.table(path.name).columns if c != BATCH_ID]
+        spark.sql(f"INSERT OVERWRITE {path.name} PARTITION ({BATCH_ID} = {int(batch_id)}) SELECT * FROM {{rows}}", rows=df.select(*columns))
+        return
     (df.withColumn(BATCH_ID, F.lit(int(batch_id)).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(BATCH_ID).parquet(path))
 
 
-def read_batch_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_batch_table(spark: SparkSession, path: str | CatalogTable, schema: str | None = None) -> DataFrame:
     """Rows of a table written by :func:`write_batch_table` (batch column dropped)."""
+    if isinstance(path, CatalogTable):
+        spark.catalog.refreshTable(path.name)  # the stream writes in a session of its own
+        return spark.table(path.name).drop(BATCH_ID)
     reader = spark.read
     if schema:
         reader = reader.schema(f"{schema}, {BATCH_ID} BIGINT")
@@ -65,11 +87,25 @@ def _start(writer, checkpoint: str, available_now: bool, every: str | None = Non
 
 
 def run_until_stopped(query: StreamingQuery) -> None:
-    """Wait for a query; on Ctrl-C or shutdown stop it cleanly so the last batch commits or replays."""
+    """Wait for a query, and end it cleanly on Ctrl-C or on SIGTERM, which containers send.
+
+    The running micro-batch is finished and committed first. What arrives later is read after a
+    restart on the same checkpoint. Call this in the main thread, as only that gets signals.
+    """
+    asked = []
+    before = {s: signal.signal(s, lambda number, frame: asked.append(number)) for s in (signal.SIGTERM, signal.SIGINT)}
     try:
-        query.awaitTermination()
-    except KeyboardInterrupt:
+        while not asked and not query.awaitTermination(1):
+            pass
+        running = query.lastProgress
+        while query.isActive and query.status["isTriggerActive"] and query.lastProgress == running:
+            time.sleep(0.05)
         query.stop()
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def drain(query: StreamingQuery) -> None:
@@ -132,16 +168,20 @@ def score_with_latest_model(spark: SparkSession, source: TP.Topic, models: Calla
     """Score each tick with the model version current when it arrived, without restarts.
 
     ``models`` returns the published forest versions (only completely written ones,
-    for example :func:`published_models`). It is re-read for each micro-batch, and the
-    forest is sent to the executors anew only when the versions have changed.
+    for example :class:`PublishedModels`). Before each micro-batch its ``stamp``, which names
+    what is published now, is compared with the last one; only when it differs are the models
+    read again and sent to the executors. Without a ``stamp`` they are read for every batch.
     """
-    state: dict = {"versions": None, "scorer": None}
+    state: dict = {"stamp": None, "versions": None, "scorer": None}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = models()
-        vs = M.versions(current)
-        if vs != state["versions"]:
-            state["versions"], state["scorer"] = vs, M.Scorer(current, all_versions=True)
+        stamp = models.stamp() if hasattr(models, "stamp") else None
+        if stamp is None or stamp != state["stamp"]:
+            current = models()
+            vs = M.versions(current)
+            if vs != state["versions"]:
+                state["versions"], state["scorer"] = vs, M.Scorer(current, all_versions=True)
+            state["stamp"] = stamp
         ticks = assign_version(MSG.valid_ticks(batch), state["versions"])
         scored = state["scorer"].predict(ticks, version_col="model_version")
         out = scored.select("timestamp", "stock_symbol", F.col("prediction").alias("predicted_price"),
@@ -152,19 +192,24 @@ def score_with_latest_model(spark: SparkSession, source: TP.Topic, models: Calla
     return _start(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
-def published_models(spark: SparkSession, path: str) -> Callable[[], DataFrame]:
+class PublishedModels:
     """A model loader over a registry folder: the newest committed save of each version under ``path``."""
 
-    def load() -> DataFrame:
-        found = M.committed_versions(spark, path)
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def stamp(self) -> tuple[str, ...]:
+        """The committed saves, from a listing of the folder; no model is read."""
+        return tuple(M.committed_versions(self.spark, self.path))
+
+    def __call__(self) -> DataFrame:
+        found = self.stamp()
         if not found:
-            raise M.ForestError(f"no model published under {path}")
-        saved = spark.read.parquet(*found).withColumn("_save", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2))
+            raise M.ForestError(f"no model published under {self.path}")
+        saved = self.spark.read.parquet(*found).withColumn("_save", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2))
         newest = saved.groupBy("model_version").agg(F.max("_save").alias("_save"))
         return saved.join(newest, ["model_version", "_save"], "left_semi").drop("_save")
 
-    return load
-
 
 def score_to_topic_and_table(spark: SparkSession, source: TP.Topic, forest: DataFrame, sink: TP.Topic, table: str,
                              checkpoint: str, starting: str | dict = TP.LATEST, version: str | None = None,
@@ -198,18 +243,18 @@ def score_to_topic_and_table(spark: SparkSession, source: TP.Topic, forest: Data
 def prediction_counts(spark: SparkSession, source: TP.Topic, forest: DataFrame, table: str, counts_table: str,
                       checkpoint: str, starting: str | dict = TP.LATEST, available_now: bool = False,
                       max_per_trigger: int | None = None, min_partitions: int | None = None) -> StreamingQuery:
-    """Score into ``table`` and record (batch_id, predictions) for each batch that wrote any."""
+    """Score into ``table`` and record (batch_id, predictions) for each batch that wrote any.
+
+    The write itself counts its rows, so a batch is neither kept nor computed twice.
+    """
     stream = TP.read_topic_stream(spark, source, starting, max_per_trigger, min_partitions, checkpoint)
     preds = score_stream(stream, forest)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch_table(batch, table, batch_id)
-            counts = batch.agg(F.count(F.lit(1)).cast("long").alias("predictions")).filter("predictions > 0")
-            write_batch_table(counts, counts_table, batch_id)
-        finally:
-            batch.unpersist()
+        written = Observation()
+        write_batch_table(batch.observe(written, F.count(F.lit(1)).alias("predictions")), table, batch_id)
+        counted = [(written.get["predictions"],)] if written.get.get("predictions") else []
+        write_batch_table(batch.sparkSession.createDataFrame(counted, "predictions long"), counts_table, batch_id)
 
     return _start(preds.writeStream.foreachBatch(handle), checkpoint, available_now)
 
