@@ -18,7 +18,7 @@ def made_up_texts():
     passage = [word() for _ in range(40)]
     texts = [None, "", " \n\t", "One", "one", "one two three", "ONE two three", "one two three four", "ÀB c d e", "àb c d e"]
     for _ in range(60):
-        base = [word() for _ in range(rng.choice([6, 30, 120, 400]))] + (passage if rng.random() < 0.5 else [])
+        base = [word() for _ in range(rng.choice([6, 30, 120, 400, 2030]))] + (passage if rng.random() < 0.5 else [])
         texts.append(" ".join(base))
         for _ in range(rng.randint(0, 3)):
             changed = [word() if rng.random() < rng.choice([0, 0.01, 0.03]) else w for w in base]
@@ -70,8 +70,8 @@ def test_groups_cut_into_parts_keep_all_links(spark):
         return {frozenset(k for k, g in group.items() if g == v) for v in group.values()}
 
     whole, parted = (jaccard_join.candidate_links(sets, 85, most=m) for m in (4096, 10))
-    members = sets.join(docs, "key").selectExpr("0L as root", "set", "size", "text")
-    similar = [partition(jaccard_join.similar_links(members, 4, 85, most=m)) for m in (1 << 22, 3000)]
+    members = sets.selectExpr("0L as root", "set", "size", "key as least")
+    similar = [partition(jaccard_join.similar_links(docs, members, 4, 85, most=m)) for m in (1 << 22, 3000)]
     assert similar[0] == similar[1]
     for candidates in (partition(whole), partition(parted)):
         assert all(any(s <= c for c in candidates) for s in similar[0])

@@ -30,7 +30,8 @@ from tickwise.llm.storage import stored
 
 CELLS = 1 << 20
 BLOCK = 1 << 14
-KINDS = 64
+KINDS, PER_KIND = 64, 32
+BROADCAST_ROWS = 500_000
 SLICE = 1 << 18
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -83,6 +84,15 @@ def shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
     return counts
 
 
+def kinds_of(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles are of each kind, a power of two of kinds that grows with the set.
+
+    Unrelated sets of any size differ clearly in these numbers, and similar ones hardly.
+    """
+    count = max(KINDS, 1 << (len(shingles) // PER_KIND).bit_length())
+    return np.minimum(np.bincount((shingles % np.uint64(count)).astype(np.int64), minlength=count), 255).astype(np.uint8)
+
+
 def _named_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """``key, size, set, prefix, kinds`` of every text: the set's name, its rarest shingles, and its shingles by kind."""
     counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts.select("text"), words))
@@ -94,7 +104,7 @@ def _named_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
             for found in sets:
                 rare = np.lexsort([found, counts.value[found >> np.uint64(44)]])
                 prefixes.append(found[rare[: len(found) - -(-percent * len(found) // 100) + 1]].view(np.int64))
-                kinds.append(np.minimum(np.bincount((found % np.uint64(KINDS)).astype(np.int64), minlength=KINDS), 255).astype(np.uint8).tobytes())
+                kinds.append(kinds_of(found).tobytes())
             names = [np.uint64(xxh64_intdigest(s.tobytes())).astype(np.int64) for s in sets]
             yield pd.DataFrame({"key": part["key"], "size": [len(s) for s in sets], "set": names, "prefix": prefixes, "kinds": kinds})
 
@@ -151,16 +161,28 @@ def candidate_links(sets: DataFrame, percent: int, most: int = 4096) -> DataFram
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, starts in _by_group(batches, ["shingle", "pair"]):
             names, all_sizes, places = (rows[c].to_numpy() for c in ("set", "size", "at"))
-            all_kinds, links = np.frombuffer(b"".join(rows["kinds"]), np.uint8).reshape(-1, KINDS).astype(np.int16), []
+            all_kinds, links = rows["kinds"].to_numpy(), []
             for start, end in zip(starts, starts[1:]):
-                size, at, kinds = all_sizes[start:end], places[start:end], all_kinds[start:end]
+                size, at, widths = all_sizes[start:end], places[start:end], np.array([len(k) for k in all_kinds[start:end]])
+                # Sorted by size, so sets with one number of kinds stand together.
+                kinds = {w: np.frombuffer(b"".join(all_kinds[start:end][widths == w]), np.uint8).reshape(-1, w).astype(np.int32) for w in np.unique(widths)}
+                first = {w: int(np.argmax(widths == w)) for w in kinds}
+
+                def apart(i: int, others: np.ndarray) -> np.ndarray:
+                    """At least so many shingles are in one set and not in the other."""
+                    own, found = kinds[widths[i]][i - first[widths[i]]], np.zeros(len(others), np.int64)
+                    for width in np.unique(widths[others]):
+                        same = widths[others] == width
+                        found[same] = np.abs(kinds[width][others[same] - first[width]] - own.reshape(-1, width).sum(0)).sum(1)
+                    return found
 
                 def passes(i: int, others: np.ndarray) -> np.ndarray:
                     both, least = size[i] + size[others], np.minimum(size[i], size[others])
                     common = -(-percent * both // (100 + percent))
                     behind = np.minimum(size[i] - at[i], size[others] - at[others])
-                    apart = np.abs(kinds[others] - kinds[i]).sum(1)
-                    return (100 * least >= percent * (both - least)) & (np.minimum(at[i], at[others]) + behind >= common) & (apart <= both - 2 * common)
+                    passed = (100 * least >= percent * (both - least)) & (np.minimum(at[i], at[others]) + behind >= common)
+                    passed[passed] = apart(i, others[passed]) <= (both - 2 * common)[passed]
+                    return passed
 
                 links += [(names[start + i], names[start + j]) for i, j in tied(end - start, passes)]
             yield pd.DataFrame(np.array(links, np.int64).reshape(-1, 2), columns=["a", "b"])
@@ -168,14 +190,16 @@ def candidate_links(sets: DataFrame, percent: int, most: int = 4096) -> DataFram
     return met.sortWithinPartitions("shingle", "pair", "size", "set").mapInPandas(search, "a long, b long").distinct()
 
 
-def similar_links(members: DataFrame, words: int, percent: int, most: int = 1 << 22) -> DataFrame:
+def similar_links(texts: DataFrame, members: DataFrame, words: int, percent: int, most: int = 1 << 21) -> DataFrame:
     """Links ``(a, b)`` that connect all similar sets of each candidate group.
 
-    ``members`` has ``root`` (the group), ``set``, ``size`` and ``text``. Parts of a group hold about
-    ``most`` shingles.
+    ``members`` has ``root`` (the group), ``set``, ``size`` and ``least``, a key by which ``texts``
+    (``key``, ``text``) has the set. Parts of a group hold about ``most`` shingles.
     """
-    total = members.groupBy("root").agg(F.ceil(F.sum("size") / most).alias("many")).where("many > 1")
-    members = members.join(total, "root", "left")
+    total = members.groupBy("root").agg(F.ceil(F.sum("size") / most).alias("many"))
+    members = stored(members.join(total, "root"))
+    members = F.broadcast(members) if members.count() <= BROADCAST_ROWS else members
+    members = texts.join(members, texts["key"].eqNullSafe(members["least"])).select("root", "set", "size", "many", "text")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part, sets in _sliced(batches, words):
@@ -203,8 +227,8 @@ def similar_links(members: DataFrame, words: int, percent: int, most: int = 1 <<
                 links += [(names[start + i], names[start + j]) for i, j in tied(end - start, similar)]
             yield pd.DataFrame(np.array(links, np.int64).reshape(-1, 2), columns=["a", "b"])
 
-    sets = members.mapInPandas(hashed, "root long, set long, size long, many long, shingles binary").dropDuplicates(["set"])
-    dealt = _part_pairs(sets, "root", "set", F.coalesce("many", F.lit(1).cast("long")))
+    sets = members.mapInPandas(hashed, "root long, set long, size long, many long, shingles binary")
+    dealt = _part_pairs(sets, "root", "set", F.col("many"))
     return dealt.sortWithinPartitions("root", "pair", "size", "set").mapInPandas(compare, "a long, b long").distinct()
 
 
@@ -221,10 +245,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     sets = stored(named.where("size > 0").groupBy("set").agg(F.min("key").alias("least"), *[F.first(c).alias(c) for c in ("size", "prefix", "kinds")]))
     candidates = connected(candidate_links(sets, percent))
     members = candidates.join(sets.select("set", "size", "least"), F.col("node") == F.col("set")).select("root", "set", "size", "least")
-    members = texts.join(members, texts["key"].eqNullSafe(members["least"])).select("root", "set", "size", "text")
     # Nodes sort by key, so that a group's smallest node names it.
     nodes = sets.select("set", F.struct(F.col("least").isNull().alias("nameless"), "least", "set").alias("node"))
-    links = similar_links(members, words, percent)
+    links = similar_links(texts, members, words, percent)
     for end in ("a", "b"):
         links = links.join(nodes, F.col(end) == F.col("set")).withColumn(end, F.col("node")).drop("node", "set")
     groups = connected(links).select(F.col("node.set").alias("set"), F.col("root.least").alias("root"))
