@@ -16,13 +16,16 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.storage import stored
+
 K1, B = 1.2, 0.75
 SMALLEST_BLOCK, MOST_BLOCKS = 4, 256
 RARE = 0.02
@@ -60,13 +63,24 @@ def changes(part: list[bytes], words: list[bytes]) -> int:
     return int(row.min())
 
 
+@dataclass
+class Statistics:
+    """What scores depend on: the benchmark's items, their mean and greatest length, and how many have a word."""
+
+    count: int
+    mean: float
+    longest: int
+    spread: dict[bytes, int]
+
+
 class ItemIndex:
     """BM25 impacts of the items' words, by blocks of items.
 
-    Items of fewer than ``shingle`` words are kept apart, by their exact words.
+    Items of fewer than ``shingle`` words are kept apart, by their exact words. ``whole`` describes
+    the whole benchmark where ``items`` are a part of it.
     """
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float, shingle: int):
+    def __init__(self, items: list[tuple[int, str]], threshold: float, shingle: int, whole: Statistics | None = None):
         self.items = [(i, words_of(text), *question_and_answer(text)) for i, text in items]
         self.short: dict[tuple[bytes, ...], list[int]] = defaultdict(list)
         self.lengths: dict[bytes, set[int]] = defaultdict(set)
@@ -76,11 +90,13 @@ class ItemIndex:
                 self.lengths[words[0]].add(len(words))
         self.items = [item for item in self.items if len(item[1]) >= shingle]
         self.threshold, self.shingle = threshold, shingle
-        count, spread = len(self.items), Counter(w for _, words, _, _ in self.items for w in set(words))
-        mean = sum(len(words) for _, words, _, _ in self.items) / max(1, count)
-        self.passage = max((len(words) for _, words, _, _ in self.items), default=1)
+        lengths = [len(words) for _, words, _, _ in self.items]
+        own = Counter(w for _, words, _, _ in self.items for w in set(words))
+        whole = whole or Statistics(len(lengths), sum(lengths) / max(1, len(lengths)), max(lengths, default=1), own)
+        all_items, spread, mean, self.passage = whole.count, whole.spread, whole.mean, whole.longest
+        count = len(self.items)
         self.postings: dict[bytes, dict[int, float]] = defaultdict(dict)
-        rare = [w for w, n in spread.items() if n <= max(1, RARE * count)]
+        rare = [w for w in own if spread[w] <= max(1, RARE * all_items)]
         self.rare = {w: i for i, w in enumerate(rare)}
         self.block = block = max(SMALLEST_BLOCK, -(-count // MOST_BLOCKS))
         blocks = -(-count // block)
@@ -88,7 +104,7 @@ class ItemIndex:
         common = np.zeros(blocks * block, np.float32)
         for number, (_, words, _, _) in enumerate(self.items):
             impact = {
-                w: math.log(1 + (count - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean))
+                w: math.log(1 + (all_items - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean))
                 for w, n in Counter(words).items()
             }
             total = sum(impact.values())
@@ -175,28 +191,51 @@ class ItemIndex:
         return list(found.values())
 
 
+def part_statistics(items: DataFrame, shingle: int) -> Callable[[int], Statistics]:
+    """The statistics of the whole benchmark, for each part (column ``part``) with the words that it has.
+
+    ``items`` has ``content`` and ``part``. Words are counted on the executors, and only those of one
+    part are sent back at a time.
+    """
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words = [words_of(t) for t in batch["content"]]
+            rows = [(p, len(w), sorted(set(w))) for p, w in zip(batch["part"], words) if len(w) >= shingle]
+            yield pd.DataFrame(rows, columns=["part", "length", "words"])
+
+    worded = stored(items.select("part", "content").mapInPandas(listed, "part long, length long, words array<binary>"))
+    count, total, longest = worded.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0)), F.coalesce(F.max("length"), F.lit(1))).first()
+    words = worded.select("part", F.explode("words").alias("word"))
+    spread = stored(words.distinct().join(words.groupBy("word").agg(F.count("*").alias("items")), "word"))
+    return lambda part: Statistics(count, total / max(1, count), longest, {bytes(r.word): r["items"] for r in spread.where(F.col("part") == part).collect()})
+
+
 def benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text",
-    threshold: float = 0.6, least_overlap: float = 0.8, shingle: int = 5, index_bytes: int = 1 << 20,
+    threshold: float = 0.6, least_overlap: float = 0.8, shingle: int = 5, index_bytes: int = 1 << 24,
 ) -> DataFrame:
     """``key, item_id, score, question_overlap, answer_overlap`` for each item that a document contains.
 
     Null, empty and wordless texts contain nothing, and such items are in nothing. An item of
     one common word is in every document that has the word. Repeated
     rows are reported as often as they occur. An index covers at most about ``index_bytes`` of
-    items; a larger benchmark is dealt over several, and each of them reads the documents.
+    items; a larger benchmark is dealt over several, and each of them reads the documents. Scores
+    are the same at every ``index_bytes``.
     """
     items = benchmark.select(F.col(item_key).cast("long").alias("item"), F.col(item_text).alias("content")).where("content is not null")
     size = items.agg(F.sum(F.octet_length("content"))).first()[0] or 0
     parts = max(1, -(-size // index_bytes))
     kind = docs.select(key).schema[0].dataType.simpleString()
+    items = items.withColumn("part", F.pmod(F.xxhash64("item", "content"), F.lit(parts)))
+    statistics = part_statistics(items, shingle) if parts > 1 else lambda part: None  # a single part is the whole
     found = None
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item", "content"), F.lit(parts)) == part)
+        own, whole = items.where(F.col("part") == part).drop("part"), docs.sparkSession.sparkContext.broadcast(statistics(part))
         listed = docs.sparkSession.sparkContext.broadcast(sorted(map(tuple, own.collect()), key=lambda i: (i[0] is None, i)))
 
-        def search(batches: Iterator[pd.DataFrame], listed=listed) -> Iterator[pd.DataFrame]:
-            index = ItemIndex(listed.value, threshold, shingle)
+        def search(batches: Iterator[pd.DataFrame], listed=listed, whole=whole) -> Iterator[pd.DataFrame]:
+            index = ItemIndex(listed.value, threshold, shingle, whole.value)
             for batch in batches:
                 rows = [(k, *leak) for k, content in zip(batch["key"], batch["content"]) for leak in index.leaks(content, least_overlap)]
                 yield pd.DataFrame(rows, columns=["key", "item_id", "score", "question_overlap", "answer_overlap"])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.storage import stored
-from tickwise.llm.tokens import ID, encoding
+from tickwise.llm.tokens import ID, encoder
 from tickwise.session import new_work_dir
 
 END = 2
@@ -36,7 +36,7 @@ def tokenized_pieces(
     kind = docs.select(key).schema[0].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks_path).encode_ordinary
+        encode = encoder(ranks_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 keys, numbers, starts, lengths, ids = [], [], [], [], []

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.storage import stored
-from tickwise.llm.tokens import encoding
+from tickwise.llm.tokens import encoder
 
 GROUP = ["source", "lang", "tokenizer"]
 LEDGER_SCHEMA = "batch string, attempt string, sums long, source string, lang string, tokenizer string, documents long, tokens long"
@@ -28,7 +28,7 @@ def token_count(text: Column, ranks_path: str) -> Column:
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = encoding(ranks_path).encode_ordinary
+        encode = encoder(ranks_path)
         for texts in batches:
             yield pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
 
