@@ -156,18 +156,17 @@ def train_model(table: DataFrame, model_path: str, **settings) -> DataFrame:
     on the test rows. Rows that are not ``usable`` take no part. ``settings`` go to the fit.
     """
     table = (table.filter(F.col("usable")) if "usable" in table.columns else table).persist()
-    fitted = _fit(table.filter(F.col("is_train")), **settings)
-    version = f"trained-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    M.save_forest(fitted.withColumn("model_version", F.lit(version)).withColumn("trained_at", F.localtimestamp()), model_path)
-    scored = M.predict(table, M.read_saved_forest(table.sparkSession, model_path))
-    test = ~F.col("is_train")
-    mae = F.avg(F.when(test, F.abs(F.col("label") - F.col("prediction"))))
-    return scored.agg(
-        F.count(F.when(F.col("is_train"), 1)).cast("long").alias("train_rows"),
-        F.count(F.when(test, 1)).cast("long").alias("test_rows"),
-        mae.alias("mae"),
-        (F.lit(100.0) * F.try_divide(mae, F.avg(F.when(test, F.col("label"))))).alias("relative_mae"),
-    )
+    spark, train = table.sparkSession, table.filter(F.col("is_train"))
+    try:
+        fitted = _fit(train, **settings)
+        version = f"trained-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        M.save_forest(fitted.withColumn("model_version", F.lit(version)).withColumn("trained_at", F.localtimestamp()), model_path)
+        scored = M.predict(table.filter(~F.col("is_train")), M.read_saved_forest(spark, model_path))
+        errors = E.relative_mae(scored).first()
+        result = [(train.count(), errors["rows"], errors["mae"], errors["relative_mae"])]
+    finally:
+        table.unpersist()
+    return spark.createDataFrame(result, "train_rows bigint, test_rows bigint, mae double, relative_mae double")
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
