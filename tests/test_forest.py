@@ -3,11 +3,15 @@
 import os
 import tempfile
 
+import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickwise.operators import forest as M
+from tickwise.operators.growing import GrowingTree, binned_rows, cut_points, label_sums
 from tickwise.schemas import FEATURES
 from tickwise.sources import messages as MSG
 from tickwise.sources.tables import read_forest, read_messages
@@ -103,3 +107,41 @@ def test_fit_small_forest_laws(spark):
     model = fitted.withColumn("model_version", F.lit("t")).withColumn("trained_at", F.localtimestamp())
     scored = M.predict(df, model, features=["a", "b", "c"]).collect()
     assert all(min(labels) <= r["prediction"] <= max(labels) for r in scored)
+
+
+def wavy_rows(spark, n=4000):
+    rows = [(float(i * 37 % 1009), float(i * 91 % 613), float(i % 3), float((i * 37 % 1009) // 50 * 3 + (i * 91 % 613) ** 0.5)) for i in range(n)]
+    return spark.createDataFrame(rows, "a double, b double, c double, label double").repartition(3)
+
+
+def mean_error(df, fitted):
+    model = fitted.withColumn("model_version", F.lit("t")).withColumn("trained_at", F.lit("2026-01-01").cast("timestamp_ntz"))
+    return M.predict(df, model, features=["a", "b", "c"]).agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
+
+
+def test_fit_learns_as_well_as_mllib(spark, tmp_path):
+    df = wavy_rows(spark)
+    vectors = df.select(array_to_vector(F.array("a", "b", "c")).alias("features"), "label")
+    peer = RandomForestRegressor(numTrees=10, maxDepth=6, maxBins=64, seed=1, featureSubsetStrategy="all").fit(vectors)
+    peer.write().save(str(tmp_path / "mllib"))
+    fitted = M.fit_forest(df, ["a", "b", "c"], trees=10, depth=6, max_bins=64)
+    assert mean_error(df, fitted) <= 1.1 * mean_error(df, M.export_mllib_forest(spark, str(tmp_path / "mllib")))
+
+
+def test_fit_repeats_with_its_seed_and_refuses_missing_values(spark):
+    df = wavy_rows(spark, 500)
+    fit = lambda frame, **settings: sorted(map(tuple, M.fit_forest(frame, ["a", "b", "c"], trees=3, depth=4, **settings).collect()))
+    assert fit(df) == fit(df.repartition(5)) != fit(df, seed=7)
+    with pytest.raises(M.ForestError):
+        fit(df.withColumn("a", F.when(F.col("b") > 5, F.col("a"))))
+
+
+def test_sums_are_sent_only_for_bins_that_hold_rows(spark):
+    rows = wavy_rows(spark, 500).repartition(2, "a").persist()
+    cuts = cut_points(rows, ["a", "b", "c"], 256)
+    chunks = binned_rows(rows, ["a", "b", "c"], "label", cuts, 0.0, 2, 1)
+    forest = spark.sparkContext.broadcast([GrowingTree(0.0, 255) for _ in range(4)])
+    sums = label_sums(chunks, forest, 0, cuts, 1, 42).collect()
+    assert {s.tree for s in sums} == {0, 1, 2, 3}
+    assert sum(len(s.cell) // 4 for s in sums) <= 4 * 3 * 500
+    assert all(0 < n for s in sums for n in np.frombuffer(s["count"], np.uint32))
