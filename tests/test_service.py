@@ -152,6 +152,11 @@ def test_missed_predictions_are_filled_in(spark, live):
     assert [(r.msg_offset, r.predicted_price, r.actual_price) for r in rows] == [(0, 8.0, 10.0)]
 
 
+def test_missed_predictions_are_scored_only_once(spark, live):
+    found = recovery.backfill_missed_predictions(spark, live)
+    assert found.inputFiles() and not any(f.startswith(f"file://{live}") for f in found.inputFiles())
+
+
 def test_counts_and_preview_of_each_batch(spark, live, tmp_path):
     topic, forest = TP.Topic("files", os.path.join(live, "tick_messages.parquet")), constant(spark, "v", 8)
     place = lambda name: str(tmp_path / name)

@@ -57,8 +57,11 @@ def backfill_missed_predictions(spark: SparkSession, tables_dir: str) -> DataFra
     published = MSG.decode_predictions(read_messages(spark, tables_dir, "prediction_messages"))
     scored = M.predict(missed_ticks(ticks, published), read_forest(spark, tables_dir))
     records = MSG.prediction_records(scored, keep=["msg_partition", "msg_offset"])
+    work = new_work_dir(spark, "backfill")
+    records.write.parquet(os.path.join(work, "records"))  # scored once, for the topic and for the caller
+    records = spark.read.schema(records.schema).parquet(os.path.join(work, "records"))
     encoded = MSG.encode_predictions(records).select(F.lit(None).cast("binary").alias("key"), "value")
-    TP.write_topic(encoded, TP.Topic("files", os.path.join(new_work_dir(spark, "backfill"), "predictions")))
+    TP.write_topic(encoded, TP.Topic("files", os.path.join(work, "predictions")))
     return records
 
 
