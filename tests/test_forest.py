@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickwise.operators import forest as M
-from tickwise.operators.growing import GrowingTree, binned_rows, cut_points, label_sums
+from tickwise.operators import growing
+from tickwise.operators.growing import GrowingTree, binned_rows, cut_points, label_sums, node_rows
 from tickwise.schemas import FEATURES
 from tickwise.sources import messages as MSG
 from tickwise.sources.tables import read_forest, read_messages
@@ -145,3 +146,35 @@ def test_sums_are_sent_only_for_bins_that_hold_rows(spark):
     assert {s.tree for s in sums} == {0, 1, 2, 3}
     assert sum(len(s.cell) // 4 for s in sums) <= 4 * 3 * 500
     assert all(0 < n for s in sums for n in np.frombuffer(s["count"], np.uint32))
+
+
+def test_deeper_trees_take_no_more_jobs(spark):
+    df, context = wavy_rows(spark, 500), spark.sparkContext
+
+    def jobs(depth):
+        context.setJobGroup(f"fit-{depth}", "")
+        M.fit_forest(df, ["a", "b", "c"], trees=3, depth=depth)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"fit-{depth}"))
+
+    assert 0 < jobs(8) <= jobs(2)
+
+
+def test_a_row_is_sent_once_for_each_tree_that_draws_it(spark):
+    rows = wavy_rows(spark, 500).repartition(2, "a").persist()
+    cuts = cut_points(rows, ["a", "b", "c"], 256)
+    chunks = binned_rows(rows, ["a", "b", "c"], "label", cuts, 0.0, 2, 1)
+    forest = spark.sparkContext.broadcast([GrowingTree(0.0, 255, 500) for _ in range(4)])
+    sent = node_rows(chunks, forest, 0, cuts, 1, 42, 4).collect()
+    times = {tree: np.concatenate([np.frombuffer(s.times, np.uint8) for s in sent if s.tree == tree]) for tree in range(4)}
+    assert all(0 < len(t) < 500 and t.min() > 0 and 400 < t.sum() < 600 for t in times.values())
+    assert all(len(s.bins) == 3 * len(s.times) and len(s.labels) == 8 * len(s.times) for s in sent)
+
+
+def test_trees_are_the_same_whether_split_from_sums_or_in_one_task(spark, monkeypatch):
+    df = wavy_rows(spark, 2000)
+    fit = lambda: sorted(map(tuple, M.fit_forest(df, ["a", "b", "c"], trees=3, depth=6).collect()))
+    in_one_task = fit()
+    for rows in (600, 0):
+        monkeypatch.setattr(growing, "NODE_ROWS", rows)
+        assert fit() == in_one_task
