@@ -13,6 +13,7 @@ from tests.conftest import data_dir
 from tickwise.operators import forest as M
 from tickwise.operators import growing
 from tickwise.operators.growing import GrowingTree, binned_rows, cut_points, label_sums, node_rows
+from tickwise.plans import model_jobs
 from tickwise.schemas import FEATURES
 from tickwise.sources import messages as MSG
 from tickwise.sources.tables import read_forest, read_messages
@@ -178,3 +179,15 @@ def test_trees_are_the_same_whether_split_from_sums_or_in_one_task(spark, monkey
     for rows in (600, 0):
         monkeypatch.setattr(growing, "NODE_ROWS", rows)
         assert fit() == in_one_task
+
+
+def test_training_reads_its_table_in_few_tasks_and_removes_it(spark, tmp_path, monkeypatch):
+    rows = wavy_rows(spark, 500).withColumn("stock_symbol", F.lit("A")).withColumn("timestamp", F.localtimestamp())
+    table = rows.withColumns({c: F.col("a") for c in FEATURES}).withColumn("is_train", F.col("b") > 100).repartition(60)
+    read, fit, folders, new = [], M.fit_forest, [], model_jobs.new_work_dir
+    monkeypatch.setattr(M, "fit_forest", lambda train, **s: (read.append(train.rdd.getNumPartitions()), fit(train, **s))[1])
+    monkeypatch.setattr(model_jobs, "new_work_dir", lambda *a: (folders.append(new(*a)), folders[-1])[1])
+    result = model_jobs.train_model(table, str(tmp_path / "model"), trees=2, depth=2).first()
+    assert result["train_rows"] + result["test_rows"] == 500 and result["mae"] >= 0
+    assert read[0] <= 30
+    assert folders and not any(map(os.path.exists, folders))

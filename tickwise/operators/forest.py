@@ -328,6 +328,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that the calling job has made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def save_forest(forest: DataFrame, path: str) -> str:
     """Save a forest under ``path``, replacing what readers of ``path`` see.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -156,10 +157,16 @@ def train_model(table: DataFrame, model_path: str, **settings) -> DataFrame:
     The model replaces the one saved there before and has a version name of its own. Returns
     one row: training and test rows, and the saved model's mean absolute and relative error
     on the test rows. Rows that are not ``usable`` take no part. ``settings`` go to the fit.
+
+    The table is kept in a folder of its own until the end. Unlike a cached one, which keeps a
+    partition for each shuffle partition, it is read again in as many tasks as its size needs.
     """
-    table = (table.filter(F.col("usable")) if "usable" in table.columns else table).persist()
-    spark, train = table.sparkSession, table.filter(F.col("is_train"))
+    spark, folder = table.sparkSession, new_work_dir(table.sparkSession, "training-table")
+    path = os.path.join(folder, "rows")
     try:
+        (table.filter(F.col("usable")) if "usable" in table.columns else table).write.parquet(path)
+        table = spark.read.schema(table.schema).parquet(path)
+        train = table.filter(F.col("is_train"))
         fitted = _fit(train, **settings)
         version = f"trained-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         M.save_forest(fitted.withColumn("model_version", F.lit(version)).withColumn("trained_at", F.localtimestamp()), model_path)
@@ -167,7 +174,7 @@ def train_model(table: DataFrame, model_path: str, **settings) -> DataFrame:
         errors = E.relative_mae(scored).first()
         result = [(train.count(), errors["rows"], errors["mae"], errors["relative_mae"])]
     finally:
-        table.unpersist()
+        M.remove_folder(spark, folder)
     return spark.createDataFrame(result, "train_rows bigint, test_rows bigint, mae double, relative_mae double")
 
 
