@@ -4,6 +4,7 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickwise.schemas import TICK_FIELDS
 from tickwise.sources import messages as MSG
@@ -54,6 +55,9 @@ CASES = [
     ("two listed objects", json.dumps(GOOD) + "," + json.dumps(GOOD), "unreadable"),
     ("single quotes", json.dumps(GOOD).replace('"', "'"), "unreadable"),
     ("number as written", json.dumps(GOOD).replace('"AAA"', "7.10"), None),
+    ("number, then text under the same name", json.dumps(GOOD)[:-1] + ', "open": "x"}', "bad_type"),
+    ("text, then number under the same name", '{"open": "x", ' + json.dumps(GOOD)[1:], None),
+    ("text that looks like a list", with_(stock_symbol="[A]"), None),
 ]
 
 
@@ -69,6 +73,15 @@ def test_reason(checked, i):
     assert checked[i]["reason"] == CASES[i][2]
 
 
+def test_one_typed_parse_is_enough_for_plain_messages(spark):
+    texts, numbers = TICK_FIELDS[:2], TICK_FIELDS[2:]
+    df = spark.createDataFrame([(name, text) for name, text, _ in CASES], "name string, value string")
+    parsed = df.withColumn("p", MSG.parse_plain_fields(F.col("value"), texts, numbers))
+    plain = parsed.filter(MSG.is_plain(F.col("value"), F.col("p"), F.get("p.found", F.lit(0)), texts, numbers))
+    assert {r["name"] for r in plain.collect()} == {
+        "good", "integer volume", "extra field", "T timestamp", "lower-case symbol with space"}
+
+
 def test_decoded_values(checked):
     good = checked[0]
     assert [good[f] for f in TICK_FIELDS] == [GOOD[f] for f in TICK_FIELDS]
